@@ -18,13 +18,12 @@ from moodscope.config import check_window
 # Epochs beyond this many seconds (about year 5100) are treated as unreadable.
 _MAX_EPOCH = 100_000_000_000
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def local_date(epoch: Column | str, tz: str) -> Column:
     """Calendar day in zone ``tz`` of a Unix-seconds column (null when absent or absurd)."""
     e = F.col(epoch) if isinstance(epoch, str) else epoch
-    ts = F.timestamp_add("SECOND", e, _EPOCH_NTZ)
+    ts = F.timestamp_add("SECOND", e, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), ts)
     return F.when(e.between(-_MAX_EPOCH, _MAX_EPOCH), local.cast("date"))
 

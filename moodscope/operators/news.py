@@ -121,7 +121,8 @@ SALIENT_EVENT_COLUMNS = [
 def event_mood(df: DataFrame, goldstein_weight: float = C.GOLDSTEIN_WEIGHT) -> DataFrame:
     """Add ``event_mood = AvgTone * (1 - w) + GoldsteinScale * 10 * w``."""
     w = float(goldstein_weight)
-    return df.withColumn("event_mood", F.col("AvgTone") * F.lit(1 - w) + (F.col("GoldsteinScale") * 10) * F.lit(w))
+    tone_share = round(1.0 - w, 12)
+    return df.withColumn("event_mood", F.col("AvgTone") * F.lit(tone_share) + (F.col("GoldsteinScale") * 10) * F.lit(w))
 
 
 def prominence_weights(

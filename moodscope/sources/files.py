@@ -126,15 +126,22 @@ def write_csv_table(df: DataFrame, path: str) -> None:
     )
 
 
+# Stands for "no value" while parsing exports; never written itself.
+NULL_MARKER = "\u0000"
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv_table` back with the given schema.
 
     Empty unquoted fields read as null and ``""`` as empty text, so both
-    survive a round trip.
+    survive a round trip: the reader's null marker is set to a control
+    character no exported field holds, which makes the parser report unquoted
+    empty fields by that marker (read as null) and quoted ones as ``""``.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", NULL_MARKER)
         .option("escape", '"')
         .option("multiLine", True)
         .option("enforceSchema", False)
