@@ -79,3 +79,13 @@ def assert_same(spark_df, con, sql: str, ordered: bool = False) -> None:
     for i, (a, b) in enumerate(zip(srows, drows)):
         if not all(_close(x, y) for x, y in zip(a, b)):
             raise AssertionError(f"row {i} differs: spark {a} duckdb {b}")
+
+
+def assert_frames_close(a_df, b_df) -> None:
+    """Two Spark results hold the same rows (as multisets), doubles within 1e-9."""
+    acols, arows = rows_of_spark(a_df)
+    bcols, brows = rows_of_spark(b_df.select(*acols))
+    assert len(arows) == len(brows), f"row counts differ: {len(arows)} != {len(brows)}"
+    for i, (a, b) in enumerate(zip(sorted(arows, key=_key), sorted(brows, key=_key))):
+        if not all(_close(x, y) for x, y in zip(a, b)):
+            raise AssertionError(f"row {i} differs: {a} != {b}")
