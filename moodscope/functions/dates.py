@@ -56,6 +56,52 @@ def epoch_range(start, end, tz: str) -> tuple[int, int]:
     return int(lo.timestamp()), int(hi.timestamp())
 
 
+def _offset(t: int, zone: ZoneInfo) -> int:
+    return int(_dt.datetime.fromtimestamp(t, zone).utcoffset().total_seconds())
+
+
+def offset_segments(lo: int, hi: int, tz: str) -> tuple[int, list[tuple[int, int]]]:
+    """UTC offset of ``tz`` at ``lo`` and every ``(second, new offset)`` change in ``[lo, hi)``.
+
+    Scans day by day and bisects each day that changes, on the driver; a
+    window of years has only a few dozen changes.
+    """
+    zone = ZoneInfo(tz)
+    first = _offset(lo, zone)
+    changes = []
+    t = lo
+    while t < hi:
+        nxt = min(t + 86_400, hi)
+        a, b = t, nxt - 1
+        if _offset(a, zone) != _offset(b, zone):
+            while b - a > 1:
+                m = (a + b) // 2
+                if _offset(m, zone) == _offset(a, zone):
+                    a = m
+                else:
+                    b = m
+            changes.append((b, _offset(b, zone)))
+        t = nxt
+    return first, changes
+
+
+def window_local_date(epoch: Column | str, start, end, tz: str) -> Column:
+    """Local day of epochs already restricted to the window's range (see :func:`epoch_range`).
+
+    The zone's offsets over the window are resolved once on the driver, so
+    each row needs only an addition and a division instead of a zone
+    conversion.  Epochs outside the range get null.
+    """
+    e = F.col(epoch) if isinstance(epoch, str) else epoch
+    lo, hi = epoch_range(start, end, tz)
+    first, changes = offset_segments(lo, hi, tz)
+    off = F.lit(first)
+    for at, value in changes:
+        off = F.when(e >= at, F.lit(value)).otherwise(off)
+    day = F.date_from_unix_date(F.floor((e + off) / F.lit(86_400)).cast("int"))
+    return F.when((e >= lo) & (e < hi), day)
+
+
 def within(c: Column | str, start, end) -> Column:
     """Date column inside the inclusive window."""
     s, e = check_window(start, end)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from moodscope import config as C
 from moodscope.functions import haversine_km, local_date, parse_number, pseudonym, within
 from moodscope.functions.dates import epoch_range
-from moodscope.functions.numbers import decimal_or_int
+from moodscope.functions.numbers import decimal_or_int, is_number
 
 
 def pseudonymize(df: DataFrame, salt: str, col: str = "uid", out: str = "hashed_uid") -> DataFrame:
@@ -70,6 +70,24 @@ def in_local_window(
     return df.where((e >= lo) & (e < hi))
 
 
+def text_epoch_in_window(
+    df: DataFrame, text_col: str, start=C.STUDY_START, end=C.STUDY_END, tz: str = C.STUDY_TZ,
+    out: str = "epoch", also_numbers: tuple[str, ...] = (),
+) -> DataFrame:
+    """Rows whose text epoch reads as a number inside the window, with ``out`` the truncated epoch.
+
+    The cheap cast and range test run first, and the exact text check (a
+    regular expression) only on the few rows that pass it; ``also_numbers``
+    names further text columns that must read as numbers.
+    """
+    lo, hi = epoch_range(start, end, tz)
+    e = F.trim(F.col(text_col)).try_cast("double").try_cast("bigint")
+    ok = e.between(lo, hi - 1) & is_number(text_col)
+    for c in also_numbers:
+        ok = ok & is_number(c)
+    return df.where(ok).withColumn(out, e)
+
+
 def clean_affect_responses(df: DataFrame) -> DataFrame:
     """Affect answers with a time and a readable picture index, as ``(uid, resp_time, picture_idx int)``.
 

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodscope import config as C
-from moodscope.functions import haversine_km, local_date, pseudonym, within
+from moodscope.functions import haversine_km, pseudonym, within
+from moodscope.functions.dates import window_local_date
 from moodscope.functions.numbers import truncated_long
 from moodscope.operators.cleaning import (
     accurate_fixes,
     clean_affect_responses,
     in_local_window,
-    parse_intervals,
+    text_epoch_in_window,
     pseudonymize,
     restrict_to_roster,
 )
@@ -30,7 +31,7 @@ KEY = ["hashed_uid", "date"]
 def localise(df: DataFrame, roster: DataFrame, epoch_col: str, start, end, tz: str) -> DataFrame:
     df = in_local_window(df, epoch_col, start, end, tz)
     df = restrict_to_roster(df, roster)
-    return df.withColumn("date", local_date(F.col(epoch_col).cast("bigint"), tz))
+    return df.withColumn("date", window_local_date(F.col(epoch_col).cast("bigint"), start, end, tz))
 
 
 def daily_affect(
@@ -52,9 +53,16 @@ def parse_activity(readings: DataFrame) -> DataFrame:
     ).where(F.col("epoch").isNotNull())
 
 
+def activity_in_window(readings: DataFrame, roster: DataFrame, start, end, tz: str) -> DataFrame:
+    """Counted roster readings of the window as ``(uid, epoch, activity, date)``."""
+    r = readings.select("uid", "timestamp", F.col("activity").cast("int").alias("activity"))
+    r = text_epoch_in_window(r, "timestamp", start, end, tz).select("uid", "epoch", "activity")
+    return localise(r, roster, "epoch", start, end, tz)
+
+
 def activity_counts(readings: DataFrame, roster: DataFrame, start, end, tz: str) -> DataFrame:
     """Stationary and total reading counts per ``(uid, date)``, before hashing."""
-    r = localise(parse_activity(readings), roster, "epoch", start, end, tz)
+    r = activity_in_window(readings, roster, start, end, tz)
     return r.groupBy("uid", "date").agg(
         F.count_if(F.col("activity") == C.ACTIVITY_STATIONARY).alias("n_stationary"),
         F.count("*").alias("n_activity_readings"),
@@ -98,15 +106,29 @@ def daily_interval_hours(
     summed first and divided once, which keeps the sum exact for whole-second
     bounds and independent of partitioning.
     """
-    p = parse_intervals(logs, sensor).withColumn("start_epoch", F.col("start_ts").try_cast("bigint"))
-    p = p.withColumn("seconds", F.col("end_ts") - F.col("start_ts"))
+    p = interval_starts_in_window(logs, roster, sensor, start, end, tz)
     if min_hours is not None:
         p = p.where(F.col("seconds") / F.lit(3600.0) >= F.lit(float(min_hours)))
-    p = localise(p, roster, "start_epoch", start, end, tz)
     agg = p.groupBy("uid", "date").agg((F.sum("seconds") / F.lit(3600.0)).alias(out_col))
     return pseudonymize(agg, salt).select(*KEY, out_col)
 
 
+def interval_starts_in_window(
+    logs: DataFrame, roster: DataFrame, sensor: str | None, start, end, tz: str
+) -> DataFrame:
+    """Roster periods with readable bounds whose start day is in the window.
+
+    Gives ``(uid, sensor, start_epoch, seconds, date)``; ``sensor=None`` keeps every sensor.
+    """
+    if sensor is not None:
+        logs = logs.where(F.col("sensor") == sensor)
+    p = logs.select("uid", "sensor", "start_ts", "end_ts")
+    p = text_epoch_in_window(p, "start_ts", start, end, tz, out="start_epoch", also_numbers=("end_ts",))
+    secs = F.trim(F.col("end_ts")).try_cast("double") - F.trim(F.col("start_ts")).try_cast("double")
+    p = p.select("uid", "sensor", "start_epoch", secs.alias("seconds"))
+    return localise(p, roster, "start_epoch", start, end, tz)
+
+
 def daily_dark_hours(logs, roster, salt, start=C.STUDY_START, end=C.STUDY_END, tz=C.STUDY_TZ, min_hours=C.MIN_DARK_HOURS):
     """Hours of screen-dark periods of at least ``min_hours``, by start day."""
     return daily_interval_hours(logs, roster, salt, "dark", "dark_hours", min_hours, start, end, tz)
@@ -128,7 +150,7 @@ def counted_fixes(gps: DataFrame, roster: DataFrame, start, end, tz: str, max_ac
     g = in_local_window(g, "time", start, end, tz)
     g = accurate_fixes(g, max_accuracy)
     g = restrict_to_roster(g, roster)
-    return g.withColumn("date", local_date(F.col("time"), tz))
+    return g.withColumn("date", window_local_date(F.col("time"), start, end, tz))
 
 
 def daily_location(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from moodscope import config as C
 from moodscope.functions import local_date, pseudonym
 from moodscope.operators import sensing as S
-from moodscope.operators.cleaning import in_local_window, parse_intervals, restrict_to_roster
 from moodscope.operators.panel import side_by_side
 from moodscope.plans.common import output_path, resolve_salt, tables, write_output
 from moodscope.sources.files import csv_round_trip
@@ -196,9 +195,8 @@ def approx_daily_active_participants(spark: SparkSession, base_dir: str, rsd: fl
     t = tables(spark, base_dir)
     roster = t.participants
     start, end, tz = C.STUDY_START, C.STUDY_END, C.STUDY_TZ
-    act = S.localise(S.parse_activity(t.activity_readings), roster, "epoch", start, end, tz).select("uid", "date")
+    act = S.activity_in_window(t.activity_readings, roster, start, end, tz).select("uid", "date")
     gps = S.counted_fixes(t.gps_fixes, roster, start, end, tz).select("uid", "date")
-    iv = parse_intervals(t.interval_logs).withColumn("start_epoch", F.col("start_ts").try_cast("bigint"))
-    iv = S.localise(iv, roster, "start_epoch", start, end, tz).select("uid", "date")
+    iv = S.interval_starts_in_window(t.interval_logs, roster, None, start, end, tz).select("uid", "date")
     both = act.unionByName(gps).unionByName(iv)
     return both.groupBy("date").agg(F.approx_count_distinct("uid", rsd).alias("approx_active"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from moodscope.operators import sensing as S
 from moodscope.plans.analysis import build_panel
-from moodscope.plans.common import resolve_salt, tables
+from moodscope.plans.common import resolve_salt, tables, write_output
 from moodscope.plans.index import mood_index
 
 BEHAVIOUR = "frac_stationary"
@@ -66,5 +66,11 @@ def fit_mood_context_model(frame: DataFrame) -> DataFrame:
 
 
 def mood_context_model(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
-    """Fit the moderation model over all participant-days with a mood report."""
-    return fit_mood_context_model(model_frame(spark, base_dir, salt))
+    """Fit the moderation model over all participant-days with a mood report.
+
+    The fit makes several passes over its input, so the model frame is first
+    written as a table in the shared output folder; the passes then read that
+    table instead of recomputing the panel from raw readings each time.
+    """
+    frame = write_output(spark, base_dir, "model_frame", model_frame(spark, base_dir, salt))
+    return fit_mood_context_model(frame)

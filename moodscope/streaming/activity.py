@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from moodscope import config as C
 from moodscope.operators.cleaning import pseudonymize
-from moodscope.operators.sensing import activity_features, localise, parse_activity
+from moodscope.operators.sensing import activity_features, activity_in_window
 from moodscope.plans.common import output_path, resolve_salt, tables
 from moodscope.streaming.sources import read_table_stream
 
 
 def activity_feature_stream(readings: DataFrame, roster: DataFrame, salt: str, start=C.STUDY_START, end=C.STUDY_END, tz=C.STUDY_TZ) -> DataFrame:
     """Streaming daily activity features (complete output mode) from a streaming readings frame."""
-    r = localise(parse_activity(readings), roster, "epoch", start, end, tz)
+    r = activity_in_window(readings, roster, start, end, tz)
     counts = r.groupBy("uid", "date").agg(
         F.count_if(F.col("activity") == C.ACTIVITY_STATIONARY).alias("n_stationary"),
         F.count("*").alias("n_activity_readings"),

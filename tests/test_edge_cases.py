@@ -294,3 +294,14 @@ def test_report_text_forms(spark):
     r = R.event_report_rows(df).collect()[0]
     assert r.day_label == "Apr 05" and len(r.event) == 36 and r.type == "Engage diplom" + "a"
     assert (r.tone, r.goldstein, r.mentions, r.tone_class) == ("+1.2", "+0.0", "12,345", "neutral")
+
+
+@pytest.mark.parametrize("tz,start,end", [("America/New_York", "2013-03-01", "2013-11-30"), ("Australia/Lord_Howe", "2013-01-01", "2013-12-31")])
+def test_window_day_equals_zone_conversion(spark, tz, start, end):
+    from moodscope.functions.dates import epoch_range, window_local_date
+
+    lo, hi = epoch_range(start, end, tz)
+    step = 1799  # every half hour or so, crossing every offset change
+    df = spark.range(lo - 7200, hi + 7200, step).select(F.col("id").alias("e"))
+    got = df.select((window_local_date("e", start, end, tz).eqNullSafe(F.when((F.col("e") >= lo) & (F.col("e") < hi), local_date("e", tz)))).alias("ok"))
+    assert got.where(~F.col("ok")).count() == 0
