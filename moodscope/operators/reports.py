@@ -39,9 +39,10 @@ def extreme_days(index: DataFrame, n: int = 6) -> DataFrame:
 
 def events_on_extreme_days(top_events: DataFrame, days: DataFrame, limit: int = 20) -> DataFrame:
     """Top events of the given days, by date then salience, cut to ``limit`` (earliest days first)."""
+    rest = [F.col(c).asc() for c in top_events.columns if c not in ("date", "salience_score")]
     return (
         top_events.join(days.select("date"), "date", "left_semi")
-        .orderBy(F.col("date").asc(), F.col("salience_score").desc(), F.col("NumMentions").desc(), F.col("event_description").asc())
+        .orderBy(F.col("date").asc(), F.col("salience_score").desc(), *rest)
         .limit(limit)
     )
 

@@ -481,6 +481,28 @@ EXTREME_CTE = "extreme AS (SELECT date, compound_mood FROM mood_index ORDER BY a
 
 EXTREME_DAYS_SQL = f"{REPORT_BASE}, {EXTREME_CTE} SELECT * FROM extreme"
 
+_TOP_REST = "event_description, event_type, quadclass_label, AvgTone, GoldsteinScale, NumMentions, NumSources, NumArticles, Actor1Name, Actor2Name, ActionGeo_FullName, EventCode, SOURCEURL"
+
+EXTREME_EVENTS_CTE = f"""{TOP_CTE}, {EXTREME_CTE},
+extreme_events AS (
+  SELECT * FROM top_events WHERE date IN (SELECT date FROM extreme)
+  ORDER BY date ASC, salience_score DESC, {", ".join(c + " ASC NULLS FIRST" for c in _TOP_REST.split(", "))} LIMIT 20
+)"""
+
+EVENTS_ON_EXTREME_DAYS_SQL = f"{REPORT_BASE}, {EXTREME_EVENTS_CTE} SELECT * FROM extreme_events"
+
+
+def _klass(x: str) -> str:
+    return f"CASE WHEN {x} < -3.0 THEN 'negative' WHEN {x} > 3.0 THEN 'positive' ELSE 'neutral' END"
+
+
+EVENT_REPORT_ROWS_SQL = f"""{REPORT_BASE}, {EXTREME_EVENTS_CTE}
+SELECT strftime(date, '%b %d') AS day_label, substr(event_description, 1, 36) AS event, substr(event_type, 1, 14) AS type,
+  substr(quadclass_label, 1, 12) AS quad, printf('%+.1f', {_r('AvgTone', 1)}) AS tone, {_klass('AvgTone')} AS tone_class,
+  printf('%+.1f', {_r('GoldsteinScale', 1)}) AS goldstein, {_klass('GoldsteinScale')} AS goldstein_class,
+  format('{{:,}}', NumMentions) AS mentions, format('{{:,}}', NumSources) AS sources
+FROM extreme_events"""
+
 DAILY_SUMMARY_REPORT_SQL = f"""{REPORT_BASE}
 SELECT date, strftime(date, '%b %d') AS day_label, {_r('gdelt_avg_tone', 2)} AS avg_tone, {_r('gdelt_avg_goldstein', 2)} AS goldstein,
   gdelt_salient_events AS salient_events, {_r('trends_zscore', 2)} AS anxiety_z, compound_mood AS mood, mood_label AS label
