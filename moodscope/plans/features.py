@@ -15,6 +15,7 @@ from moodscope.operators import sensing as S
 from moodscope.operators.panel import side_by_side
 from moodscope.plans.common import output_path, resolve_salt, tables, write_output
 from moodscope.sources.files import csv_round_trip
+from moodscope.sources.store import write_tables
 
 FEATURE_TABLES = ("affect", "activity", "dark", "conversation", "gps", "deadlines")
 
@@ -105,9 +106,11 @@ def participant_feature_build(spark: SparkSession, base_dir: str, salt: str | No
     ``n_participants`` counts distinct non-null pseudonyms; ``n_deadline_days``
     sums ``has_deadline`` for the deadline table only.
     """
+    built = build_features(spark, base_dir, salt)
+    written_tables = write_tables({n: (df, output_path(spark, base_dir, "features", n)) for n, df in built.items()})
     summaries = None
-    for name, df in build_features(spark, base_dir, salt).items():
-        written = write_output(spark, base_dir, f"features/{name}", df)
+    for name in FEATURE_TABLES:
+        written = written_tables[name]
         deadline_days = F.sum("has_deadline").cast("bigint") if name == "deadlines" else F.lit(None).cast("bigint")
         row = written.agg(
             F.lit(name).alias("table_name"),
@@ -121,9 +124,11 @@ def participant_feature_build(spark: SparkSession, base_dir: str, salt: str | No
 
 def feature_csv_roundtrip(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
     """Export the six feature tables as headed CSV folders and check they read back unchanged."""
+    built = build_features(spark, base_dir, salt)
+    sources = write_tables({n: (df, output_path(spark, base_dir, "features", n)) for n, df in built.items()})
     out = None
-    for name, df in build_features(spark, base_dir, salt).items():
-        source = write_output(spark, base_dir, f"features/{name}", df)
+    for name in FEATURE_TABLES:
+        source = sources[name]
         row = csv_round_trip(spark, name, source, output_path(spark, base_dir, "csv", name))
         out = row if out is None else out.unionByName(row)
     return out

@@ -40,14 +40,34 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Overwrite a Parquet table and return a lazy scan of what was written."""
-    w = df.write.mode("overwrite")
+    """Overwrite a Parquet table and return a lazy scan of what was written.
+
+    A partitioned write first rebalances rows on the partition column:
+    adaptive execution then splits a partition value that holds a large share
+    of the rows across several tasks and merges small ones, so no single task
+    writes a hot day and small days do not scatter into many tiny files.
+    """
     if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+        df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(jobs: dict[str, tuple[DataFrame, str]], max_parallel: int = 6) -> dict[str, DataFrame]:
+    """Write several independent tables at once; returns a scan of each by name.
+
+    Each write is its own Spark job; submitting them from threads lets the
+    scheduler run their stages side by side when one job alone cannot fill
+    the cluster (a small table, a file that splits into few tasks).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(jobs)))) as pool:
+        futures = {name: pool.submit(write_table, df, path) for name, (df, path) in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a readable Parquet table exists at ``path``."""
     try:
