@@ -1,10 +1,11 @@
 """Participant-day features from phone sensing and self-reports.
 
-Every family follows the same shape: parse and filter the raw rows, keep
-roster participants, localise to the study day, cut to the study window,
-aggregate by ``(uid, date)`` and only then hash the ID.  Aggregations are
-partial before the shuffle, so a participant owning a large share of the
-rows still sends at most one partial row per task and day.
+Every family follows the same shape: parse the raw rows, cut them to the
+study window's exact epoch range, compute the local study day, aggregate by
+``(uid, date)``, keep roster participants and only then hash the ID.
+Aggregations are partial before the shuffle, so a participant owning a large
+share of the rows still sends at most one partial row per task and day, and
+the roster join sees participant-days rather than raw readings.
 """
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ from moodscope.operators.cleaning import (
 KEY = ["hashed_uid", "date"]
 
 
-def localise(df: DataFrame, roster: DataFrame, epoch_col: str, start, end, tz: str) -> DataFrame:
+def localise(df: DataFrame, roster: DataFrame | None, epoch_col: str, start, end, tz: str) -> DataFrame:
     df = in_local_window(df, epoch_col, start, end, tz)
-    df = restrict_to_roster(df, roster)
+    if roster is not None:
+        df = restrict_to_roster(df, roster)
     return df.withColumn("date", window_local_date(F.col(epoch_col).cast("bigint"), start, end, tz))
 
 
@@ -38,11 +40,12 @@ def daily_affect(
     affect: DataFrame, roster: DataFrame, salt: str, start=C.STUDY_START, end=C.STUDY_END, tz: str = C.STUDY_TZ
 ) -> DataFrame:
     """Mean photographic affect index and response count per participant-day."""
-    a = localise(clean_affect_responses(affect), roster, "resp_time", start, end, tz)
+    a = localise(clean_affect_responses(affect), None, "resp_time", start, end, tz)
     agg = a.groupBy("uid", "date").agg(
         F.avg(F.col("picture_idx").cast("double")).alias("pam_score_mean"),
         F.count("*").alias("pam_n_responses"),
     )
+    agg = restrict_to_roster(agg, roster)
     return pseudonymize(agg, salt).select(*KEY, "pam_score_mean", "pam_n_responses")
 
 
@@ -53,7 +56,7 @@ def parse_activity(readings: DataFrame) -> DataFrame:
     ).where(F.col("epoch").isNotNull())
 
 
-def activity_in_window(readings: DataFrame, roster: DataFrame, start, end, tz: str) -> DataFrame:
+def activity_in_window(readings: DataFrame, roster: DataFrame | None, start, end, tz: str) -> DataFrame:
     """Counted roster readings of the window as ``(uid, epoch, activity, date)``."""
     r = readings.select("uid", "timestamp", F.col("activity").cast("int").alias("activity"))
     r = text_epoch_in_window(r, "timestamp", start, end, tz).select("uid", "epoch", "activity")
@@ -62,11 +65,12 @@ def activity_in_window(readings: DataFrame, roster: DataFrame, start, end, tz: s
 
 def activity_counts(readings: DataFrame, roster: DataFrame, start, end, tz: str) -> DataFrame:
     """Stationary and total reading counts per ``(uid, date)``, before hashing."""
-    r = activity_in_window(readings, roster, start, end, tz)
-    return r.groupBy("uid", "date").agg(
+    r = activity_in_window(readings, None, start, end, tz)
+    agg = r.groupBy("uid", "date").agg(
         F.count_if(F.col("activity") == C.ACTIVITY_STATIONARY).alias("n_stationary"),
         F.count("*").alias("n_activity_readings"),
     )
+    return restrict_to_roster(agg, roster)
 
 
 def daily_activity(
@@ -106,15 +110,16 @@ def daily_interval_hours(
     summed first and divided once, which keeps the sum exact for whole-second
     bounds and independent of partitioning.
     """
-    p = interval_starts_in_window(logs, roster, sensor, start, end, tz)
+    p = interval_starts_in_window(logs, None, sensor, start, end, tz)
     if min_hours is not None:
         p = p.where(F.col("seconds") / F.lit(3600.0) >= F.lit(float(min_hours)))
     agg = p.groupBy("uid", "date").agg((F.sum("seconds") / F.lit(3600.0)).alias(out_col))
+    agg = restrict_to_roster(agg, roster)
     return pseudonymize(agg, salt).select(*KEY, out_col)
 
 
 def interval_starts_in_window(
-    logs: DataFrame, roster: DataFrame, sensor: str | None, start, end, tz: str
+    logs: DataFrame, roster: DataFrame | None, sensor: str | None, start, end, tz: str
 ) -> DataFrame:
     """Roster periods with readable bounds whose start day is in the window.
 
@@ -144,12 +149,13 @@ def daily_phonelock_hours(logs, roster, salt, start=C.STUDY_START, end=C.STUDY_E
     return daily_interval_hours(logs, roster, salt, "phonelock", "phonelock_hours", None, start, end, tz)
 
 
-def counted_fixes(gps: DataFrame, roster: DataFrame, start, end, tz: str, max_accuracy: float = C.MAX_GPS_ACCURACY) -> DataFrame:
+def counted_fixes(gps: DataFrame, roster: DataFrame | None, start, end, tz: str, max_accuracy: float = C.MAX_GPS_ACCURACY) -> DataFrame:
     """Accurate roster fixes inside the window, with their local ``date``."""
     g = gps.select("uid", "time", "latitude", "longitude", "accuracy")
     g = in_local_window(g, "time", start, end, tz)
     g = accurate_fixes(g, max_accuracy)
-    g = restrict_to_roster(g, roster)
+    if roster is not None:
+        g = restrict_to_roster(g, roster)
     return g.withColumn("date", window_local_date(F.col("time"), start, end, tz))
 
 
@@ -165,13 +171,14 @@ def daily_location(
     the two middle values.  The result still carries raw IDs and
     coordinates; it is an intermediate, never an output.
     """
-    g = counted_fixes(gps, roster, start, end, tz, max_accuracy)
-    return g.groupBy("uid", "date").agg(
+    g = counted_fixes(gps, None, start, end, tz, max_accuracy)
+    agg = g.groupBy("uid", "date").agg(
         F.median("latitude").alias("latitude"),
         F.median("longitude").alias("longitude"),
         F.count("*").alias("n_gps_readings"),
         F.avg("accuracy").alias("mean_accuracy"),
     )
+    return restrict_to_roster(agg, roster)
 
 
 def mobility_features(location: DataFrame, salt: str) -> DataFrame:
@@ -217,8 +224,9 @@ def daily_mood_score(
         & F.col("happy_raw").isNotNull()
         & F.col("sad_raw").isNotNull()
     ).select("uid", "resp_time", "happy_raw", "sad_raw")
-    m = localise(m, roster, "resp_time", start, end, tz)
+    m = localise(m, None, "resp_time", start, end, tz)
     agg = m.groupBy("uid", "date").agg(F.max(F.struct("resp_time", "happy_raw", "sad_raw")).alias("w"))
+    agg = restrict_to_roster(agg, roster)
     return pseudonymize(agg, salt).select(
         *KEY,
         (F.col("w.happy_raw") - F.col("w.sad_raw") + 4).cast("int").alias("mood_score"),
@@ -238,13 +246,14 @@ def daily_self_reports(
     r = reports.where(F.col("resp_time").isNotNull()).select(
         "uid", "resp_time", "kind", "stress_level", "sleep_hours", "sleep_quality"
     )
-    r = localise(r, roster, "resp_time", start, end, tz)
+    r = localise(r, None, "resp_time", start, end, tz)
     is_stress = (F.col("kind") == "stress") & F.col("stress_level").isNotNull()
     is_sleep = (F.col("kind") == "sleep") & (F.col("sleep_hours").isNotNull() | F.col("sleep_quality").isNotNull())
     agg = r.groupBy("uid", "date").agg(
         F.max(F.when(is_stress, F.struct("resp_time", "stress_level"))).alias("stress"),
         F.max(F.when(is_sleep, F.struct("resp_time", "sleep_hours", "sleep_quality"))).alias("sleep"),
     ).where(F.col("stress").isNotNull() | F.col("sleep").isNotNull())
+    agg = restrict_to_roster(agg, roster)
     return pseudonymize(agg, salt).select(
         *KEY,
         F.col("stress.stress_level").cast("int").alias("stress_level"),

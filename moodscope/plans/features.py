@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from moodscope import config as C
 from moodscope.functions import local_date, pseudonym
 from moodscope.operators import sensing as S
+from moodscope.operators.cleaning import restrict_to_roster
 from moodscope.operators.panel import side_by_side
 from moodscope.plans.common import output_path, resolve_salt, tables, write_output
 from moodscope.sources.files import csv_round_trip
@@ -181,14 +182,14 @@ def approx_daily_location(spark: SparkSession, base_dir: str, salt: str | None =
     participant-day of any size aggregates in fixed memory.
     """
     t, s = tables(spark, base_dir), resolve_salt(spark, salt)
-    g = S.counted_fixes(t.gps_fixes, t.participants, C.STUDY_START, C.STUDY_END, C.STUDY_TZ)
+    g = S.counted_fixes(t.gps_fixes, None, C.STUDY_START, C.STUDY_END, C.STUDY_TZ)
     loc = g.groupBy("uid", "date").agg(
         F.percentile_approx("latitude", 0.5, accuracy).alias("latitude"),
         F.percentile_approx("longitude", 0.5, accuracy).alias("longitude"),
         F.count("*").alias("n_gps_readings"),
         F.avg("accuracy").alias("mean_accuracy"),
     )
-    return S.mobility_features(loc, s)
+    return S.mobility_features(restrict_to_roster(loc, t.participants), s)
 
 
 def approx_daily_active_participants(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
