@@ -168,20 +168,22 @@ def daily_news_signal(weighted: DataFrame) -> DataFrame:
     return agg.withColumn("gdelt_mood_raw", raw).drop("_mw", "_w")
 
 
-def news_mood(
+def daily_news_raw(
     salient: DataFrame,
     goldstein_weight: float = C.GOLDSTEIN_WEIGHT,
     threshold: float = C.PROMINENCE_THRESHOLD,
     boost: float = C.PROMINENCE_BOOST,
-    clip: float = C.ZSCORE_CLIP,
 ) -> DataFrame:
+    """Per-day news signal before scoring; each day depends only on its own events."""
+    return daily_news_signal(prominence_weights(event_mood(salient, goldstein_weight), threshold, boost))
+
+
+def score_news(daily: DataFrame, clip: float = C.ZSCORE_CLIP) -> DataFrame:
     """Daily news mood: the weighted event mood as a clipped z-score scaled to +-100.
 
     The z-score runs over the day-level table (one row per day with salient
     events), which is bounded by the calendar, not by the archive size.
     """
-    weighted = prominence_weights(event_mood(salient, goldstein_weight), threshold, boost)
-    daily = daily_news_signal(weighted)
     z = clipped_zscore(daily, "gdelt_mood_raw", clip)
     mood = round_half_even(F.col("_z") / F.lit(clip) * F.lit(100.0), 1)
     return z.select(
@@ -196,6 +198,17 @@ def news_mood(
     )
 
 
+def news_mood(
+    salient: DataFrame,
+    goldstein_weight: float = C.GOLDSTEIN_WEIGHT,
+    threshold: float = C.PROMINENCE_THRESHOLD,
+    boost: float = C.PROMINENCE_BOOST,
+    clip: float = C.ZSCORE_CLIP,
+) -> DataFrame:
+    """Daily news mood from salient events (per-day signal, then scoring across days)."""
+    return score_news(daily_news_raw(salient, goldstein_weight, threshold, boost), clip)
+
+
 def top_events_per_day(salient: DataFrame, n: int = C.TOP_EVENTS) -> DataFrame:
     """The ``n`` most salient events of each day in report columns.
 
