@@ -23,10 +23,15 @@ def tables(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
 
 
+# Bumped whenever the layout of written tables or stream state changes, so a
+# new release never resumes from state written by an incompatible one.
+LAYOUT_VERSION = 2
+
+
 def output_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """Output folder for a job over ``base_dir``; studies in different folders never share outputs."""
     tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:10]
-    return workspace(spark, f"study-{tag}", *parts)
+    return workspace(spark, f"study-{tag}-layout{LAYOUT_VERSION}", *parts)
 
 
 def write_output(spark: SparkSession, base_dir: str, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -1,10 +1,12 @@
 """A weather lookup table keyed by request, merged from newly stored responses.
 
-Each merge writes a new version of the table: the current rows and the new
-responses grouped by key, the highest ``request_id`` winning, so a key is
-updated and never duplicated, and merging the same batch again changes
-nothing.  The version log is appended only after the version is written;
-readers take the newest logged version.
+The lookup is partitioned by request date.  A merge reads only the dates its
+batch touches, groups current and new rows by key with the highest
+``request_id`` winning, and replaces just those date partitions (dynamic
+partition overwrite), so a key is updated and never duplicated, the cost of
+a merge follows the batch rather than the table, and merging the same batch
+again changes nothing.  A failed merge leaves the previous partitions in
+place; rerunning it is safe.
 """
 
 from __future__ import annotations
@@ -19,37 +21,32 @@ from moodscope.sources.weather import MEASURE_NAMES, WEATHER_KEY, parse_weather_
 LOOKUP_COLUMNS = [*WEATHER_KEY, "request_id", *MEASURE_NAMES]
 
 
-def current_version(spark: SparkSession, root: str) -> int:
-    log = f"{root}/_versions"
-    if not table_exists(spark, log):
-        return 0
-    v = spark.read.parquet(log).agg(F.max("version")).first()[0]
-    return int(v or 0)
+def read_lookup(spark: SparkSession, path: str) -> DataFrame | None:
+    """The lookup table in its column order, or None before the first merge."""
+    if not table_exists(spark, path):
+        return None
+    return spark.read.parquet(path).select(*LOOKUP_COLUMNS)
 
 
-def read_lookup(spark: SparkSession, root: str) -> DataFrame | None:
-    v = current_version(spark, root)
-    return spark.read.parquet(f"{root}/v={v:08d}") if v else None
-
-
-def merge_weather_responses(spark: SparkSession, root: str, responses: DataFrame) -> DataFrame:
-    """Merge stored responses into the lookup table at ``root``; returns the new version."""
+def merge_weather_responses(spark: SparkSession, path: str, responses: DataFrame) -> DataFrame:
+    """Merge stored responses into the lookup table at ``path``; returns the table."""
     new = parse_weather_responses(responses, keep=("request_id",)).select(*LOOKUP_COLUMNS)
-    current = read_lookup(spark, root)
-    combined = new if current is None else current.select(*LOOKUP_COLUMNS).unionByName(new)
+    touched = [r["date"] for r in new.select("date").distinct().collect()]
+    current = read_lookup(spark, path)
+    combined = new
+    if current is not None and touched:
+        combined = current.where(F.col("date").isin(touched)).unionByName(new)
     fields = [c for c in LOOKUP_COLUMNS if c not in WEATHER_KEY]
     winners = combined.groupBy(*WEATHER_KEY).agg(F.max_by(F.struct(*fields), F.col("request_id")).alias("w"))
     merged = winners.select(*WEATHER_KEY, *[F.col(f"w.{c}").alias(c) for c in fields])
-    version = current_version(spark, root) + 1
-    path = f"{root}/v={version:08d}"
-    merged.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(f"{root}/_versions")
-    return spark.read.parquet(path)
+    if touched:
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+    return read_lookup(spark, path)
 
 
 def weather_lookup_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the stored weather responses into the lookup table (twice: a rerun changes nothing)."""
-    root = output_path(spark, base_dir, "weather_lookup")
+    path = output_path(spark, base_dir, "weather_lookup")
     responses = tables(spark, base_dir).weather_responses
-    merge_weather_responses(spark, root, responses)
-    return merge_weather_responses(spark, root, responses)
+    merge_weather_responses(spark, path, responses)
+    return merge_weather_responses(spark, path, responses)

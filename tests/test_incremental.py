@@ -100,5 +100,7 @@ def test_weather_lookup_any_order_and_rerun(spark, data_root, scratch):
     merge_weather_responses(spark, a, batches[1])
     assert sorted(rows_of_spark(read_lookup(spark, a))[1], key=str) == sorted(ra, key=str)
     updated = read_lookup(spark, a).where(F.col("request_id") >= 1_000_000)
+    assert read_lookup(spark, a).columns == ["date", "latitude", "longitude", "request_id", "weather_code", "temperature_2m_mean",
+                                            "temperature_2m_max", "temperature_2m_min", "precipitation_sum", "snowfall_sum", "wind_speed_10m_max"]
     assert updated.count() == newer.select("date", "latitude", "longitude").distinct().count()
     assert updated.where(F.col("temperature_2m_mean").isNotNull()).count() == 0
