@@ -25,6 +25,40 @@ TABLE_NAMES = (
 )
 
 
+_NEWS_TEXT = [
+    "GlobalEventID", "Day", "MonthYear", "Year", "FractionDate",
+    *[f"Actor{i}{c}" for i in (1, 2) for c in ("Code", "Name", "CountryCode", "KnownGroupCode", "EthnicCode",
+                                               "Religion1Code", "Religion2Code", "Type1Code", "Type2Code", "Type3Code")],
+    "IsRootEvent", "EventCode", "EventBaseCode", "EventRootCode", "QuadClass",
+    "GoldsteinScale", "NumMentions", "NumSources", "NumArticles", "AvgTone",
+    *[f"{g}_{c}" for g in ("Actor1Geo", "Actor2Geo", "ActionGeo") for c in ("Type", "FullName", "CountryCode", "ADM1Code", "Lat", "Long", "FeatureID")],
+    "DATEADDED", "SOURCEURL",
+]
+
+# Declared schemas of the study tables.  Reading with a schema skips Parquet
+# schema inference (a Spark job per read) and fails loudly on a changed input.
+SCHEMAS = {
+    "participants": "uid string, device_os string, cohort string, enrolled_on date",
+    "activity_readings": "uid string, timestamp string, activity int",
+    "interval_logs": "uid string, sensor string, start_ts string, end_ts string",
+    "affect_responses": "uid string, resp_time bigint, picture_idx string, location string",
+    "gps_fixes": (
+        "uid string, time bigint, provider string, network_type string, accuracy double, latitude double, "
+        "longitude double, altitude double, bearing double, speed double, travelstate string"
+    ),
+    "weather_responses": "request_id bigint, date date, latitude double, longitude double, status int, body string",
+    "deadline_matrix": "uid string, day date, deadlines int",
+    "self_reports": (
+        "uid string, resp_time bigint, kind string, happy_raw int, sad_raw int, stress_level int, "
+        "sleep_hours int, sleep_quality int"
+    ),
+    "phq9_surveys": "response_id bigint, uid string, wave string, phq9_score int",
+    "news_events": ", ".join(f"`{c}` string" for c in _NEWS_TEXT) + ", file_date date",
+    "search_interest": "batch int, date date, keyword string, interest int, is_partial boolean",
+    "site_weather": "date date, temp_c double, precip_mm double",
+}
+
+
 class Tables:
     """Lazy readers for the study tables under one base folder."""
 
@@ -38,7 +72,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         if name not in TABLE_NAMES:
             raise KeyError(f"unknown study table {name!r}")
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:
