@@ -7,7 +7,7 @@ whole table is cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodscope.functions import clip as clip_expr
@@ -33,3 +33,13 @@ def lag_with_fallback(df: DataFrame, col: str, lag: int = 1, order_col: str = "d
     w = Window.orderBy(order_col)
     shifted = F.lag(col, lag).over(w) if lag >= 0 else F.lead(col, -lag).over(w)
     return df.withColumn(out or f"{col}_lagged", F.coalesce(shifted, F.col(col)))
+
+
+def pearson(x: str, y: str) -> Column:
+    """Pearson correlation of two columns as an aggregate; null when a side has no spread.
+
+    Written from population moments with ``try_divide`` because the built-in
+    ``corr`` raises a division by zero under ANSI mode when one side is
+    constant within the group.
+    """
+    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from moodscope import config as C
 from moodscope.operators import context as X
 from moodscope.operators import panel as P
+from moodscope.operators import rhythm as R
 from moodscope.operators import sensing as S
 from moodscope.operators.signals import calendar
+from moodscope.operators.stats import pearson
 from moodscope.plans.common import resolve_salt, tables, write_output
 from moodscope.plans.index import mood_index
 
@@ -66,7 +68,7 @@ def affect_mood_correlation(spark: SparkSession, base_dir: str, salt: str | None
     x, y = F.col("mean_affect"), F.col("compound_mood")
     agg = d.agg(
         F.count("*").alias("n_days"),
-        F.corr(x, y).alias("_r"),
+        pearson("mean_affect", "compound_mood").alias("_r"),
         F.var_pop(x).alias("_vx"),
         F.var_pop(y).alias("_vy"),
         (F.min(x) == F.max(x)).alias("_fx"),
@@ -117,3 +119,32 @@ def sleep_report_vs_dark(spark: SparkSession, base_dir: str, salt: str | None =
     sleep = S.daily_self_reports(t.self_reports, t.participants, s).where(F.col("sleep_hours").isNotNull())
     dark = S.daily_dark_hours(t.interval_logs, t.participants, s)
     return sleep.join(dark, ["hashed_uid", "date"], "left").select("hashed_uid", "date", "sleep_hours", "sleep_quality", "dark_hours")
+
+
+def weekday_activity_profile(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Per participant and ISO weekday: mean stationary share and mean dark hours.
+
+    Separates a participant's weekly rhythm from context effects before the
+    panel compares days.
+    """
+    t, s = tables(spark, base_dir), resolve_salt(spark, salt)
+    return R.weekday_activity_profile(
+        S.daily_activity(t.activity_readings, t.participants, s),
+        S.daily_dark_hours(t.interval_logs, t.participants, s),
+    )
+
+
+def lagged_mood_response(spark: SparkSession, base_dir: str, salt: str | None = None, lags=(0, 1, 2, 3)) -> DataFrame:
+    """Participants' mood score against the public mood index of the same and the previous one to three days."""
+    t, s = tables(spark, base_dir), resolve_salt(spark, salt)
+    mood = S.daily_mood_score(t.self_reports, t.participants, s)
+    return R.lagged_mood_response(mood, mood_index(spark, base_dir), lags)
+
+
+def deadline_week_load(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Per participant and term week: deadlines due and the week's mean mood score."""
+    t, s = tables(spark, base_dir), resolve_salt(spark, salt)
+    return R.deadline_week_load(
+        S.daily_deadlines(t.deadline_matrix, t.participants, s),
+        S.daily_mood_score(t.self_reports, t.participants, s),
+    )

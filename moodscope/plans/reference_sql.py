@@ -600,6 +600,37 @@ SLEEP_REPORT_VS_DARK_SQL = f"""WITH {SELF_REPORTS_CTE}, {DARK_CTE}
 SELECT r.hashed_uid, r.date, r.sleep_hours, r.sleep_quality, d.dark_hours
 FROM daily_reports r LEFT JOIN daily_dark d USING (hashed_uid, date) WHERE r.sleep_hours IS NOT NULL"""
 
+WEEKDAY_ACTIVITY_PROFILE_SQL = f"""WITH {ACTIVITY_CTE}, {DARK_CTE},
+stacked AS (
+  SELECT hashed_uid, date, frac_stationary, CAST(NULL AS DOUBLE) AS dark_hours FROM daily_activity
+  UNION ALL SELECT hashed_uid, date, NULL, dark_hours FROM daily_dark
+)
+SELECT hashed_uid, CAST(isodow(date) AS INTEGER) AS weekday, count(frac_stationary) AS n_activity_days,
+  avg(frac_stationary) AS mean_frac_stationary, count(dark_hours) AS n_dark_days, avg(dark_hours) AS mean_dark_hours
+FROM stacked GROUP BY 1, 2"""
+
+DEADLINE_WEEK_LOAD_SQL = f"""WITH {DEADLINES_CTE}, {MOOD_CTE},
+stacked AS (
+  SELECT hashed_uid, date, n_deadlines, has_deadline, CAST(NULL AS INTEGER) AS mood_score FROM daily_deadlines WHERE hashed_uid IS NOT NULL
+  UNION ALL SELECT hashed_uid, date, NULL, NULL, mood_score FROM daily_mood
+)
+SELECT hashed_uid, CAST(floor((date - DATE '{C.TERM_START}') / 7.0) AS INTEGER) + 1 AS week_num,
+  CAST(coalesce(sum(n_deadlines), 0) AS BIGINT) AS n_deadlines, CAST(coalesce(sum(has_deadline), 0) AS BIGINT) AS deadline_days,
+  count(mood_score) AS n_mood_days, avg(mood_score) AS mean_mood_score
+FROM stacked GROUP BY 1, 2"""
+
+LAGGED_MOOD_RESPONSE_SQL = f"""WITH {MOOD_CTE}, {INDEX_CTE},
+lags AS (SELECT unnest([0, 1, 2, 3]) AS lag_days),
+pairs AS (
+  SELECT l.lag_days, CAST(m.mood_score AS DOUBLE) AS mood_score, CAST(i.compound_mood AS DOUBLE) AS compound_mood
+  FROM daily_mood m CROSS JOIN lags l JOIN mood_index i ON i.date = m.date - CAST(l.lag_days AS INTEGER)
+)
+SELECT CAST(lag_days AS INTEGER) AS lag_days, count(*) AS n_pairs, avg(mood_score) AS mean_mood_score,
+  avg(compound_mood) AS mean_compound_mood,
+  CASE WHEN count(*) < 2 OR min(mood_score) = max(mood_score) OR min(compound_mood) = max(compound_mood) THEN NULL
+       ELSE corr(mood_score, compound_mood) END AS pearson_r
+FROM pairs GROUP BY lag_days"""
+
 ACTIVITY_QUARANTINE_SQL = f"""
 SELECT uid, timestamp, activity FROM activity_readings
 WHERE NOT coalesce(regexp_full_match(trim(timestamp), '{NUM_RE}'), false)"""

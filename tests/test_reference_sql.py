@@ -66,6 +66,9 @@ JOBS = {
     "affect_by_period": analysis.affect_by_period,
     "affect_on_deadline_days": analysis.affect_on_deadline_days,
     "sleep_report_vs_dark": analysis.sleep_report_vs_dark,
+    "weekday_activity_profile": analysis.weekday_activity_profile,
+    "lagged_mood_response": analysis.lagged_mood_response,
+    "deadline_week_load": analysis.deadline_week_load,
     "activity_quarantine": audits.activity_quarantine,
     "interval_quarantine": audits.interval_quarantine,
     "affect_quarantine": audits.affect_quarantine,
