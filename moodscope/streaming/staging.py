@@ -1,15 +1,23 @@
 """Per-day staging of news archives with resumable commits.
 
-Each archive day is written as its own partition of the staging table
-(dynamic partition overwrite, so rerunning a day replaces only that day) and
-then recorded in a commit log.  A run that stops at any point resumes with
-the first day missing from the log; a day written but not yet logged is
-simply rewritten.  Readers see committed days only.
+Each archive day is written as its own partition folder of the staging table
+(``date=<day>``, overwritten as a whole, so rerunning a day replaces only that
+day) and then recorded in a commit log.  A run that stops at any point
+resumes with the days missing from the log; a day written but not yet logged
+is simply rewritten.  Readers see committed days only.
+
+Days are independent, so several are staged at once: each day is its own
+Spark job writing its own folder (no shared temporary folder between jobs),
+and appends to the commit log are serialised.  Each day's job reads only
+that day's archive rows, which prunes to the day's files when the raw
+archive is stored by day, as it is delivered.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +34,16 @@ def committed_days(spark: SparkSession, log_path: str) -> set[dt.date]:
     return {r["date"] for r in spark.read.parquet(log_path).select("date").distinct().collect()}
 
 
+def stage_day(staged: DataFrame, table_path: str, day: dt.date) -> None:
+    """Overwrite the staging partition of one archive day with that day's lines.
+
+    ``staged`` is the typed projection of the whole window, built once; the
+    day filter on it is pushed down to the archive scan.
+    """
+    rows = staged.where(F.col("date") == F.lit(day)).drop("date")
+    rows.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/date={day.isoformat()}")
+
+
 def stage_archive_days(
     spark: SparkSession,
     archive: DataFrame,
@@ -34,38 +52,45 @@ def stage_archive_days(
     start=C.INDEX_START,
     end=C.INDEX_END,
     max_days: int | None = None,
+    parallel_days: int = 8,
 ) -> int:
-    """Stage uncommitted archive days of the window one at a time; returns the number staged.
+    """Stage the uncommitted archive days of the window; returns the number staged.
 
-    The day list is the distinct archive days (one per calendar day); each
-    day's job reads only that day's rows.  ``max_days`` stops early, as a
-    scheduler's time slice would.
+    Each day is written and then committed on its own, up to
+    ``parallel_days`` days at a time.  ``max_days`` stops after that many
+    days, earliest first, as a scheduler's time slice would.
     """
     s, e = C.check_window(start, end)
     days = sorted(r["file_date"] for r in archive.where(F.col("file_date").between(F.lit(s), F.lit(e))).select("file_date").distinct().collect())
     done = committed_days(spark, log_path)
-    staged = 0
-    for day in days:
-        if day in done:
-            continue
-        if max_days is not None and staged >= max_days:
-            break
-        rows = stage_events(archive.where(F.col("file_date") == F.lit(day)), day, day)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table_path)
+    todo = [d for d in days if d not in done]
+    if max_days is not None:
+        todo = todo[:max_days]
+    staged = stage_events(archive, s, e)
+    log_lock = threading.Lock()
+
+    def run(day: dt.date) -> None:
+        stage_day(staged, table_path, day)
         commit = spark.createDataFrame([(day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "date date, committed_at timestamp_ntz")
-        commit.write.mode("append").parquet(log_path)
-        staged += 1
-    return staged
+        with log_lock:
+            commit.write.mode("append").parquet(log_path)
+
+    if todo:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_days, len(todo)))) as pool:
+            for f in [pool.submit(run, d) for d in todo]:
+                f.result()
+    return len(todo)
 
 
 def committed_table(spark: SparkSession, table_path: str, log_path: str) -> DataFrame:
     """The staged lines of committed days."""
     log = spark.read.parquet(log_path).select("date").distinct()
-    return spark.read.parquet(table_path).join(log, "date", "left_semi")
+    staged = spark.read.parquet(table_path).withColumn("date", F.col("date").cast("date"))
+    return staged.join(log, "date", "left_semi")
 
 
 def news_archive_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stage archive days one by one (resuming after a stop); report staged lines per day."""
+    """Stage archive days, each committed on its own (resuming after a stop); report staged lines per day."""
     t = tables(spark, base_dir)
     table_path = output_path(spark, base_dir, "incremental", "news_staging")
     log_path = output_path(spark, base_dir, "incremental", "news_staging_commits")
