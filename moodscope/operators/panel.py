@@ -88,8 +88,7 @@ def side_by_side(families: Sequence[tuple[DataFrame, Sequence[str]]], key: Seque
 def analysis_panel(
     mood: DataFrame,
     activity: DataFrame,
-    phonelock: DataFrame,
-    conversation: DataFrame,
+    intervals: DataFrame,
     self_reports: DataFrame,
     baseline: DataFrame,
     site_weather: DataFrame,
@@ -99,7 +98,9 @@ def analysis_panel(
     """The 23-column panel: mood-report participant-days joined to behaviour and context.
 
     Per-day families are combined in one grouped shuffle keyed by
-    participant-day, then forward-filled per participant.  Survey and site
+    participant-day, then forward-filled per participant.  ``intervals``
+    holds phone-lock and conversation hours of one pass over the interval
+    logs (null where a day has no period of that sensor).  Survey and site
     weather tables are one row per participant or per day and join by
     broadcast when small.
     """
@@ -107,8 +108,7 @@ def analysis_panel(
         [
             (mood, ["mood_score", "happy_raw", "sad_raw"]),
             (activity, ["frac_stationary", "n_activity_readings"]),
-            (phonelock, ["phonelock_hours"]),
-            (conversation, ["conversation_hours"]),
+            (intervals, ["phonelock_hours", "conversation_hours"]),
             (self_reports, ["stress_level", "sleep_hours", "sleep_quality"]),
         ]
     ).where(F.col("_has_0"))

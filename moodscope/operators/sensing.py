@@ -93,6 +93,49 @@ def activity_features(counts: DataFrame) -> DataFrame:
     )
 
 
+# Sensor families of the interval logs and the shortest period each counts, in hours.
+INTERVAL_MINIMUMS = {"dark": C.MIN_DARK_HOURS, "conversation": None, "phonelock": None}
+
+
+def daily_interval_families(
+    logs: DataFrame,
+    roster: DataFrame,
+    salt: str,
+    families: dict[str, str],
+    minimums: dict[str, float | None] | None = None,
+    start=C.STUDY_START,
+    end=C.STUDY_END,
+    tz: str = C.STUDY_TZ,
+) -> DataFrame:
+    """Hours of several sensor families side by side, ``families`` mapping sensor to output column.
+
+    One pass over the logs: a single ``groupBy(uid, date)`` with a
+    conditional sum and count per family, so a job that needs several
+    families reads and shuffles the logs once instead of once per family.
+    A family's column is null on days without a counted period of it; a
+    participant-day appears when any of the families has one.
+    """
+    mins = {**INTERVAL_MINIMUMS, **(minimums or {})}
+    p = interval_starts_in_window(logs, None, None, start, end, tz).where(F.col("sensor").isin(*families))
+    secs = F.col("seconds")
+    aggs = []
+    for sensor in families:
+        keep = F.col("sensor") == sensor
+        if mins.get(sensor) is not None:
+            keep = keep & (secs / F.lit(3600.0) >= F.lit(float(mins[sensor])))
+        aggs += [F.sum(F.when(keep, secs)).alias(f"_{sensor}_seconds"), F.count_if(keep).alias(f"_{sensor}_periods")]
+    agg = restrict_to_roster(p.groupBy("uid", "date").agg(*aggs), roster)
+    seen = None
+    for sensor in families:
+        has = F.col(f"_{sensor}_periods") > 0
+        seen = has if seen is None else seen | has
+    out = agg.where(seen).select(
+        "uid", "date",
+        *[F.when(F.col(f"_{sensor}_periods") > 0, F.col(f"_{sensor}_seconds") / F.lit(3600.0)).alias(col) for sensor, col in families.items()],
+    )
+    return pseudonymize(out, salt).select(*KEY, *families.values())
+
+
 def daily_interval_hours(
     logs: DataFrame,
     roster: DataFrame,
@@ -108,14 +151,10 @@ def daily_interval_hours(
 
     Overlaps are not merged and repeated lines count each time.  Seconds are
     summed first and divided once, which keeps the sum exact for whole-second
-    bounds and independent of partitioning.
+    bounds and independent of partitioning.  A participant-day appears when
+    it has at least one counted period of the sensor.
     """
-    p = interval_starts_in_window(logs, None, sensor, start, end, tz)
-    if min_hours is not None:
-        p = p.where(F.col("seconds") / F.lit(3600.0) >= F.lit(float(min_hours)))
-    agg = p.groupBy("uid", "date").agg((F.sum("seconds") / F.lit(3600.0)).alias(out_col))
-    agg = restrict_to_roster(agg, roster)
-    return pseudonymize(agg, salt).select(*KEY, out_col)
+    return daily_interval_families(logs, roster, salt, {sensor: out_col}, {sensor: min_hours}, start, end, tz)
 
 
 def interval_starts_in_window(

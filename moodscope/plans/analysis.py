@@ -34,8 +34,9 @@ def build_panel(spark: SparkSession, base_dir: str, salt: str | None = None) ->
     return P.analysis_panel(
         mood=S.daily_mood_score(t.self_reports, roster, s),
         activity=S.daily_activity(t.activity_readings, roster, s),
-        phonelock=S.daily_phonelock_hours(t.interval_logs, roster, s),
-        conversation=S.daily_conversation_hours(t.interval_logs, roster, s),
+        intervals=S.daily_interval_families(
+            t.interval_logs, roster, s, {"phonelock": "phonelock_hours", "conversation": "conversation_hours"}
+        ),
         self_reports=S.daily_self_reports(t.self_reports, roster, s),
         baseline=P.survey_baseline(t.phq9_surveys, roster, s),
         site_weather=X.site_weather_daily(spark, t.site_weather),

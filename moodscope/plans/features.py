@@ -138,12 +138,16 @@ def feature_csv_roundtrip(spark: SparkSession, base_dir: str, salt: str | None =
 def participant_day_wide(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
     """All six feature families side by side, one row per participant-day seen in any of them."""
     f = build_features(spark, base_dir, salt)
+    t = tables(spark, base_dir)
+    # Dark and conversation hours come from one pass over the interval logs.
+    intervals = S.daily_interval_families(
+        t.interval_logs, t.participants, resolve_salt(spark, salt), {"dark": "dark_hours", "conversation": "conversation_hours"}
+    )
     wide = side_by_side(
         [
             (f["affect"], ["pam_score_mean", "pam_n_responses"]),
             (f["activity"], ["frac_stationary", "n_activity_readings"]),
-            (f["dark"], ["dark_hours"]),
-            (f["conversation"], ["conversation_hours"]),
+            (intervals, ["dark_hours", "conversation_hours"]),
             (f["gps"], ["n_gps_readings", "mean_accuracy", "km_from_campus"]),
             (f["deadlines"].where(F.col("hashed_uid").isNotNull()), ["n_deadlines", "has_deadline"]),
         ]
