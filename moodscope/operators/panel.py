@@ -12,6 +12,7 @@ from moodscope.functions import pseudonym
 from moodscope.operators.cleaning import restrict_to_roster
 from moodscope.operators.context import calendar_features, period_flags
 from moodscope.operators.sensing import KEY
+from moodscope.operators.stats import pearson
 
 PANEL_COLUMNS = [
     "hashed_uid", "date", "mood_score", "happy_raw", "sad_raw", "frac_stationary", "n_activity_readings",
@@ -116,3 +117,47 @@ def analysis_panel(
     out = filled.join(baseline, "hashed_uid", "left").join(site_weather, "date", "left")
     out = period_flags(calendar_features(out, term_start), periods)
     return out.select(*PANEL_COLUMNS)
+
+
+# Phone signals and 0/1 context columns of the panel compared by signal_mood_by_context.
+CONTEXT_SIGNALS = ("frac_stationary", "phonelock_hours", "conversation_hours")
+CONTEXT_FLAGS = ("is_weekend", "is_rainy", "is_midterm_period", "is_finals_period")
+
+
+def signal_mood_by_context(
+    panel: DataFrame, signals: Sequence[str] = CONTEXT_SIGNALS, contexts: Sequence[str] = CONTEXT_FLAGS
+) -> DataFrame:
+    """Correlation of each phone signal with the mood score inside each level of each context.
+
+    A model-free view of whether context changes the signal-mood link: one
+    row per ``(context, level, signal)`` with the pairs present, their means
+    and Pearson r (null with fewer than two pairs or a constant side).  Panel
+    rows are expanded by a fixed factor (contexts x signals) with two
+    ``explode`` steps and reduced in one grouped aggregate.
+    """
+    by_context = panel.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("context"), F.col(c).cast("int").alias("level")) for c in contexts])).alias("k"),
+        F.col("mood_score").cast("double").alias("mood_score"),
+        *[F.col(c).cast("double").alias(c) for c in signals],
+    )
+    long = by_context.select(
+        F.col("k.context").alias("context"),
+        F.col("k.level").alias("level"),
+        "mood_score",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("signal"), F.col(c).alias("value")) for c in signals])).alias("s"),
+    ).select("context", "level", "mood_score", F.col("s.signal").alias("signal"), F.col("s.value").alias("value"))
+    pairs = long.where(F.col("level").isNotNull() & F.col("value").isNotNull() & F.col("mood_score").isNotNull())
+    v, m = F.col("value"), F.col("mood_score")
+    agg = pairs.groupBy("context", "level", "signal").agg(
+        F.count("*").alias("n_pairs"),
+        F.avg(v).alias("mean_signal"),
+        F.avg(m).alias("mean_mood_score"),
+        pearson("value", "mood_score").alias("_r"),
+        (F.min(v) == F.max(v)).alias("_fv"),
+        (F.min(m) == F.max(m)).alias("_fm"),
+    )
+    flat = (F.col("n_pairs") < 2) | F.col("_fv") | F.col("_fm")
+    return agg.select(
+        "context", "level", "signal", "n_pairs", "mean_signal", "mean_mood_score",
+        F.when(flat, F.lit(None).cast("double")).otherwise(F.col("_r")).alias("pearson_r"),
+    )

@@ -149,3 +149,12 @@ def deadline_week_load(spark: SparkSession, base_dir: str, salt: str | None = No
         S.daily_deadlines(t.deadline_matrix, t.participants, s),
         S.daily_mood_score(t.self_reports, t.participants, s),
     )
+
+
+def signal_mood_correlation_by_context(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Per context level (weekend, rainy day, midterm, finals) and phone signal: Pearson r with the mood score.
+
+    Reads the analysis panel's participant-days; asks whether the link
+    between phone behaviour and self-reported mood differs across contexts.
+    """
+    return P.signal_mood_by_context(build_panel(spark, base_dir, salt))

@@ -631,6 +631,19 @@ SELECT CAST(lag_days AS INTEGER) AS lag_days, count(*) AS n_pairs, avg(mood_scor
        ELSE corr(mood_score, compound_mood) END AS pearson_r
 FROM pairs GROUP BY lag_days"""
 
+_SIGNAL_CONTEXT_ROWS = " UNION ALL ".join(
+    f"SELECT '{c}' AS context, {c} AS level, '{v}' AS signal, CAST({v} AS DOUBLE) AS value, CAST(mood_score AS DOUBLE) AS mood_score FROM panel"
+    for c in ("is_weekend", "is_rainy", "is_midterm_period", "is_finals_period")
+    for v in ("frac_stationary", "phonelock_hours", "conversation_hours")
+)
+
+SIGNAL_MOOD_CORRELATION_BY_CONTEXT_SQL = f"""WITH panel AS ({ANALYSIS_PANEL_SQL}),
+long AS ({_SIGNAL_CONTEXT_ROWS})
+SELECT context, CAST(level AS INTEGER) AS level, signal, count(*) AS n_pairs, avg(value) AS mean_signal, avg(mood_score) AS mean_mood_score,
+  CASE WHEN count(*) < 2 OR min(value) = max(value) OR min(mood_score) = max(mood_score) THEN NULL
+       ELSE corr(value, mood_score) END AS pearson_r
+FROM long WHERE level IS NOT NULL AND value IS NOT NULL AND mood_score IS NOT NULL GROUP BY 1, 2, 3"""
+
 ACTIVITY_QUARANTINE_SQL = f"""
 SELECT uid, timestamp, activity FROM activity_readings
 WHERE NOT coalesce(regexp_full_match(trim(timestamp), '{NUM_RE}'), false)"""

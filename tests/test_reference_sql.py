@@ -69,6 +69,7 @@ JOBS = {
     "weekday_activity_profile": analysis.weekday_activity_profile,
     "lagged_mood_response": analysis.lagged_mood_response,
     "deadline_week_load": analysis.deadline_week_load,
+    "signal_mood_correlation_by_context": analysis.signal_mood_correlation_by_context,
     "activity_quarantine": audits.activity_quarantine,
     "interval_quarantine": audits.interval_quarantine,
     "affect_quarantine": audits.affect_quarantine,
