@@ -87,10 +87,9 @@ def side_by_side(families: Sequence[tuple[DataFrame, Sequence[str]]], key: Seque
 
 
 def analysis_panel(
-    mood: DataFrame,
+    reports: DataFrame,
     activity: DataFrame,
     intervals: DataFrame,
-    self_reports: DataFrame,
     baseline: DataFrame,
     site_weather: DataFrame,
     periods=C.PERIODS,
@@ -101,18 +100,19 @@ def analysis_panel(
     Per-day families are combined in one grouped shuffle keyed by
     participant-day, then forward-filled per participant.  ``intervals``
     holds phone-lock and conversation hours of one pass over the interval
-    logs (null where a day has no period of that sensor).  Survey and site
+    logs (null where a day has no period of that sensor), ``reports`` the
+    mood, stress and sleep answers of one pass over the self-reports; the
+    panel keeps the participant-days with a mood answer.  Survey and site
     weather tables are one row per participant or per day and join by
     broadcast when small.
     """
     wide = side_by_side(
         [
-            (mood, ["mood_score", "happy_raw", "sad_raw"]),
+            (reports, ["mood_score", "happy_raw", "sad_raw", "stress_level", "sleep_hours", "sleep_quality", "has_mood"]),
             (activity, ["frac_stationary", "n_activity_readings"]),
             (intervals, ["phonelock_hours", "conversation_hours"]),
-            (self_reports, ["stress_level", "sleep_hours", "sleep_quality"]),
         ]
-    ).where(F.col("_has_0"))
+    ).where(F.coalesce(F.col("has_mood"), F.lit(False)))
     filled = forward_fill(wide, FILLED_COLUMNS)
     out = filled.join(baseline, "hashed_uid", "left").join(site_weather, "date", "left")
     out = period_flags(calendar_features(out, term_start), periods)

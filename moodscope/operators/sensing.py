@@ -249,53 +249,55 @@ def daily_deadlines(deadlines: DataFrame, roster: DataFrame, salt: str, start=C.
     )
 
 
-def daily_mood_score(
-    reports: DataFrame, roster: DataFrame, salt: str, start=C.STUDY_START, end=C.STUDY_END, tz: str = C.STUDY_TZ
-) -> DataFrame:
-    """One mood score per participant-day: ``happy_raw - sad_raw + 4`` of the latest answer.
-
-    Same-time answers are broken by the larger ``happy_raw``, then ``sad_raw``;
-    ``max`` over a struct does this in one partial aggregate.
-    """
-    m = reports.where(
-        (F.col("kind") == "mood")
-        & F.col("resp_time").isNotNull()
-        & F.col("happy_raw").isNotNull()
-        & F.col("sad_raw").isNotNull()
-    ).select("uid", "resp_time", "happy_raw", "sad_raw")
-    m = localise(m, None, "resp_time", start, end, tz)
-    agg = m.groupBy("uid", "date").agg(F.max(F.struct("resp_time", "happy_raw", "sad_raw")).alias("w"))
-    agg = restrict_to_roster(agg, roster)
-    return pseudonymize(agg, salt).select(
-        *KEY,
-        (F.col("w.happy_raw") - F.col("w.sad_raw") + 4).cast("int").alias("mood_score"),
-        F.col("w.happy_raw").cast("int").alias("happy_raw"),
-        F.col("w.sad_raw").cast("int").alias("sad_raw"),
-    )
-
-
-def daily_self_reports(
+def daily_report_families(
     reports: DataFrame, roster: DataFrame, salt: str, start=C.STUDY_START, end=C.STUDY_END, tz: str = C.STUDY_TZ
 ) -> DataFrame:
-    """Latest stress level and latest sleep answer per participant-day.
-
-    Both sources reduce in one grouped aggregate (no join): each keeps the
-    maximum of ``struct(resp_time, values...)`` over its own rows.
+    """Latest mood, stress and sleep answer per participant-day, in one grouped aggregate.
+
+    Each kind keeps the maximum of ``struct(resp_time, values...)`` over its
+    own valid rows, so the latest answer wins and same-time answers are
+    broken by the larger values.  ``mood_score = happy_raw - sad_raw + 4``.
+    A participant-day appears when any kind has an answer; the other kinds'
+    columns are then null.  Jobs needing one kind select it, and the
+    optimizer drops the other kinds' aggregates.
     """
     r = reports.where(F.col("resp_time").isNotNull()).select(
-        "uid", "resp_time", "kind", "stress_level", "sleep_hours", "sleep_quality"
+        "uid", "resp_time", "kind", "happy_raw", "sad_raw", "stress_level", "sleep_hours", "sleep_quality"
     )
     r = localise(r, None, "resp_time", start, end, tz)
+    is_mood = (F.col("kind") == "mood") & F.col("happy_raw").isNotNull() & F.col("sad_raw").isNotNull()
     is_stress = (F.col("kind") == "stress") & F.col("stress_level").isNotNull()
     is_sleep = (F.col("kind") == "sleep") & (F.col("sleep_hours").isNotNull() | F.col("sleep_quality").isNotNull())
     agg = r.groupBy("uid", "date").agg(
+        F.max(F.when(is_mood, F.struct("resp_time", "happy_raw", "sad_raw"))).alias("mood"),
         F.max(F.when(is_stress, F.struct("resp_time", "stress_level"))).alias("stress"),
         F.max(F.when(is_sleep, F.struct("resp_time", "sleep_hours", "sleep_quality"))).alias("sleep"),
-    ).where(F.col("stress").isNotNull() | F.col("sleep").isNotNull())
+    )
     agg = restrict_to_roster(agg, roster)
     return pseudonymize(agg, salt).select(
         *KEY,
+        (F.col("mood.happy_raw") - F.col("mood.sad_raw") + 4).cast("int").alias("mood_score"),
+        F.col("mood.happy_raw").cast("int").alias("happy_raw"),
+        F.col("mood.sad_raw").cast("int").alias("sad_raw"),
         F.col("stress.stress_level").cast("int").alias("stress_level"),
         F.col("sleep.sleep_hours").cast("int").alias("sleep_hours"),
         F.col("sleep.sleep_quality").cast("int").alias("sleep_quality"),
+        F.col("mood").isNotNull().alias("has_mood"),
+        (F.col("stress").isNotNull() | F.col("sleep").isNotNull()).alias("has_stress_or_sleep"),
     )
+
+
+def daily_mood_score(
+    reports: DataFrame, roster: DataFrame, salt: str, start=C.STUDY_START, end=C.STUDY_END, tz: str = C.STUDY_TZ
+) -> DataFrame:
+    """One mood score per participant-day: ``happy_raw - sad_raw + 4`` of the latest answer."""
+    f = daily_report_families(reports.where(F.col("kind") == "mood"), roster, salt, start, end, tz)
+    return f.where(F.col("has_mood")).select(*KEY, "mood_score", "happy_raw", "sad_raw")
+
+
+def daily_self_reports(
+    reports: DataFrame, roster: DataFrame, salt: str, start=C.STUDY_START, end=C.STUDY_END, tz: str = C.STUDY_TZ
+) -> DataFrame:
+    """Latest stress level and latest sleep answer per participant-day."""
+    f = daily_report_families(reports.where(F.col("kind").isin("stress", "sleep")), roster, salt, start, end, tz)
+    return f.where(F.col("has_stress_or_sleep")).select(*KEY, "stress_level", "sleep_hours", "sleep_quality")

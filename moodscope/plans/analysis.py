@@ -32,12 +32,11 @@ def build_panel(spark: SparkSession, base_dir: str, salt: str | None = None) ->
     t, s = tables(spark, base_dir), resolve_salt(spark, salt)
     roster = t.participants
     return P.analysis_panel(
-        mood=S.daily_mood_score(t.self_reports, roster, s),
+        reports=S.daily_report_families(t.self_reports, roster, s),
         activity=S.daily_activity(t.activity_readings, roster, s),
         intervals=S.daily_interval_families(
             t.interval_logs, roster, s, {"phonelock": "phonelock_hours", "conversation": "conversation_hours"}
         ),
-        self_reports=S.daily_self_reports(t.self_reports, roster, s),
         baseline=P.survey_baseline(t.phq9_surveys, roster, s),
         site_weather=X.site_weather_daily(spark, t.site_weather),
     )
