@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,3 +126,14 @@ def test_weather_keys_match_stored_responses(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     cov = context.weather_coverage(spark, base).agg(F.sum("n_found"), F.sum("n_participant_days")).first()
     assert cov[0] > 0.9 * cov[1]
+
+
+def test_panel_and_wide_table_scan_each_raw_table_once(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    for df, shared in [
+        (analysis.build_panel(spark, base), ("interval_logs", "self_reports", "activity_readings")),
+        (features.participant_day_wide(spark, base), ("interval_logs", "activity_readings", "gps_fixes")),
+    ]:
+        scanned = re.findall(r"/(\w+)\.parquet", _plan(df))
+        for table in shared:
+            assert scanned.count(table) == 1, (table, scanned)
