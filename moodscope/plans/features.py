@@ -101,6 +101,27 @@ def pseudonym_map(spark: SparkSession, base_dir: str, salt: str | None = None) -
     return t.participants.select("uid", pseudonym("uid", resolve_salt(spark, salt)).alias("hashed_uid"))
 
 
+def write_feature_tables(spark: SparkSession, base_dir: str, built: dict[str, DataFrame], salt: str | None = None) -> dict[str, DataFrame]:
+    """Write the six feature tables; returns a scan of each by name.
+
+    Dark and conversation hours come from one staged aggregate of the
+    interval logs, written alongside the other families; the two tables are
+    then cut from it, so the build reads the raw logs once.
+    """
+    t, s = tables(spark, base_dir), resolve_salt(spark, salt)
+    intervals = S.daily_interval_families(t.interval_logs, t.participants, s, {"dark": "dark_hours", "conversation": "conversation_hours"})
+    direct = {n: (df, output_path(spark, base_dir, "features", n)) for n, df in built.items() if n not in ("dark", "conversation")}
+    direct["_intervals"] = (intervals, output_path(spark, base_dir, "staging", "interval_hours"))
+    written = write_tables(direct)
+    staged = written.pop("_intervals")
+    cut = {
+        name: (staged.where(F.col(col).isNotNull()).select("hashed_uid", "date", col), output_path(spark, base_dir, "features", name))
+        for name, col in (("dark", "dark_hours"), ("conversation", "conversation_hours"))
+    }
+    written.update(write_tables(cut))
+    return written
+
+
 def participant_feature_build(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
     """Build and overwrite the six feature tables; one summary row per table.
 
@@ -108,7 +129,7 @@ def participant_feature_build(spark: SparkSession, base_dir: str, salt: str | No
     sums ``has_deadline`` for the deadline table only.
     """
     built = build_features(spark, base_dir, salt)
-    written_tables = write_tables({n: (df, output_path(spark, base_dir, "features", n)) for n, df in built.items()})
+    written_tables = write_feature_tables(spark, base_dir, built, salt)
     summaries = None
     for name in FEATURE_TABLES:
         written = written_tables[name]
@@ -126,7 +147,7 @@ def participant_feature_build(spark: SparkSession, base_dir: str, salt: str | No
 def feature_csv_roundtrip(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
     """Export the six feature tables as headed CSV folders and check they read back unchanged."""
     built = build_features(spark, base_dir, salt)
-    sources = write_tables({n: (df, output_path(spark, base_dir, "features", n)) for n, df in built.items()})
+    sources = write_feature_tables(spark, base_dir, built, salt)
     out = None
     for name in FEATURE_TABLES:
         source = sources[name]
