@@ -9,8 +9,10 @@ shingle sets, and linked documents form components.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -68,7 +70,7 @@ def _buckets() -> object:
         for rep, ranks in rows:
             for band in range(BANDS):
                 part = ranks[band * ROWS * 4 : (band + 1) * ROWS * 4]
-                yield rep, int.from_bytes(hashlib.blake2b(part, digest_size=8, salt=bytes([band])).digest(), "little", signed=True)
+                yield rep, int.from_bytes(hashlib.blake2b(part, digest_size=7).digest(), "little") * BANDS + band
 
     return run
 
@@ -88,36 +90,62 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return common.where(F.lit(100) * F.col("common") >= F.lit(SIMILAR_PERCENT) * (F.col("total") - F.col("common"))).select("u", "v")
 
 
-def _promising(groups: Iterator[tuple]) -> Iterable[tuple]:
-    """Pairs of a bucket in different components whose signatures agree enough, from rows sorted by bucket and block."""
-    at, held = None, []
+def _grouped(rows: Iterator[tuple]) -> Iterator[tuple[int, list[tuple]]]:
+    """(bucket, members) of each block, main component first, from rows sorted by bucket and block."""
+    for (bucket, _), members in groupby(rows, key=itemgetter(0, 1)):
+        yield bucket, sorted((m[2:] for m in members), key=itemgetter(0))
 
-    def pairs():
-        main = [(r, c, s) for r, c, s, stray in held if not stray]
-        strays = [(r, c, s) for r, c, s, stray in held if stray]
-        everyone = main + strays
-        matrix = np.frombuffer(b"".join(s for *_, s in everyone), np.uint32).reshape(len(everyone), -1)
-        parts = np.array([c for _, c, _ in everyone])
-        for i, (rep, part, _) in enumerate(strays, len(main)):
-            near = (matrix[:i] == matrix[i]).mean(axis=1) >= LEAST_AGREEMENT
-            for j in np.flatnonzero(near & (parts[:i] != part)):
-                yield max(rep, everyone[j][0]), min(rep, everyone[j][0])
 
-    for bucket, block, *member in groups:
-        if (bucket, block) != at:
-            if held:
-                yield from pairs()
-            at, held = (bucket, block), []
-        held.append(member)
-    if held:
-        yield from pairs()
+def _near(bucket: int, members: list[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each stray's earlier members of other components whose signatures agree enough.
+
+    Two documents often share several buckets; they count in that of their first common band.
+    """
+    ranks = np.frombuffer(b"".join(m[3] for m in members), np.uint32).reshape(len(members), BANDS, ROWS)
+    parts = np.array([m[2] for m in members])
+    for i, (stray, *_) in enumerate(members):
+        if stray:
+            same = ranks[:i] == ranks[i]
+            near = (same.mean(axis=(1, 2)) >= LEAST_AGREEMENT) & (parts[:i] != parts[i])
+            yield i, np.flatnonzero(near & (same.all(axis=2).argmax(axis=1) == bucket % BANDS))
+
+
+def _to_compare() -> object:
+    """The members of each block that have to be compared in full."""
+
+    def run(rows):
+        for bucket, members in _grouped(rows):
+            needed = {int(j) for i, others in _near(bucket, members) if len(others) for j in (i, *others)}
+            for i in needed:
+                yield bucket, members[i][1]
+
+    return run
 
 
-def _missed_pairs(buckets: DataFrame, sketches: DataFrame, found: DataFrame) -> DataFrame:
-    """Likely links between components that share a bucket.
+def _links_found() -> object:
+    """Links between components, each confirmed on the full sets; one for each stray and component is enough."""
+
+    def run(rows):
+        for bucket, members in _grouped(rows):
+            sets = [frozenset(m[4]) for m in members]
+            for i, others in _near(bucket, members):
+                linked = set()
+                for j in others:
+                    if members[j][2] not in linked:
+                        common = len(sets[i] & sets[j])
+                        if 100 * common >= SIMILAR_PERCENT * (len(sets[i]) + len(sets[j]) - common):
+                            linked.add(members[j][2])
+                            yield members[i][1], members[j][1]
+
+    return run
+
+
+def _missed_links(buckets: DataFrame, sketches: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+    """Links between components that share a bucket.
 
     In each bucket the members outside its largest component are strays.  They
-    are compared by signature with all members, which are dealt out in blocks.
+    are compared with all members, which are dealt out in blocks: by signature
+    first, and in full where those agree.
     """
     placed = buckets.join(found.withColumnRenamed("node", "rep"), "rep", "left").select("rep", "bucket", F.coalesce("component", "rep").alias("part"))
     sizes = placed.groupBy("bucket", "part").count().groupBy("bucket").agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts"), F.sum("count").alias("n"))
@@ -125,9 +153,14 @@ def _missed_pairs(buckets: DataFrame, sketches: DataFrame, found: DataFrame) ->
     stray = F.col("part") != F.col("main")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     block = F.explode(F.when(stray, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("rep"), blocks).cast("int"))))
-    dealt = mixed.select("bucket", block.alias("block"), "rep", "part", "ranks", stray.alias("stray"))
-    dealt = dealt.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
-    return map_rows(dealt, "u long, v long", lambda: _promising).distinct()
+    dealt = settled(mixed.select("bucket", block.alias("block"), stray.alias("stray"), "rep", "part", "ranks"))
+
+    def together(rows: DataFrame) -> DataFrame:
+        return rows.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+
+    needed = map_rows(together(dealt), "bucket long, rep long", _to_compare).distinct()
+    full = dealt.join(needed, ["bucket", "rep"]).join(sets, "rep").select("bucket", "block", "stray", "rep", "part", "ranks", "shingles")
+    return map_rows(together(full), "u long, v long", _links_found)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -155,7 +188,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = buckets.where("rep <> hub").select(F.col("rep").alias("u"), F.col("hub").alias("v")).distinct()
     links = settled(_confirmed(pairs, sets))
     found = components(links)
-    more = _confirmed(_missed_pairs(buckets, sketches, found), sets)
+    more = _missed_links(buckets, sketches, sets, found)
     found = components(found.select(F.col("node").alias("u"), F.col("component").alias("v")).union(more))
 
     placed = every.join(firsts, "set_id", "left").join(found.withColumnRenamed("node", "rep"), "rep", "left")
