@@ -70,8 +70,8 @@ def repeated_windows(
 
         return run
 
-    # both uses below read the same exchange, so they need the same columns
-    placed = map_arrays(unique, "gram long, key long, place long", start_anchors).repartition("gram")
+    # both uses below read the same exchange, so they need the same columns and no null filters
+    placed = map_arrays(unique, "gram long not null, key long not null, place long not null", start_anchors).repartition("gram")
     common = placed.groupBy("gram").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.max("place").alias("far"), F.count("*").alias("n")).where(shared & (F.col("first") <= F.col("last")) & F.col("far").isNotNull())
     wanted = placed.join(common.select("gram"), "gram").groupBy("key").agg(F.collect_list(F.struct("place", "gram")).alias("places"))
 
