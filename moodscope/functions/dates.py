@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from moodscope.config import check_window
 
-# Epochs beyond this many seconds (about year 5100) are treated as unreadable.
-_MAX_EPOCH = 100_000_000_000
-
+# The last second of year 9999, the latest date that Spark and Python both hold.
+_MAX_EPOCH = 253_402_300_799
 
 
 def local_date(epoch: Column | str, tz: str) -> Column:
@@ -25,7 +24,7 @@ def local_date(epoch: Column | str, tz: str) -> Column:
     e = F.col(epoch) if isinstance(epoch, str) else epoch
     ts = F.timestamp_add("SECOND", e, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), ts)
-    return F.when(e.between(-_MAX_EPOCH, _MAX_EPOCH), local.cast("date"))
+    return F.when(e.between(-62_135_596_800, _MAX_EPOCH), local.cast("date"))
 
 
 def epoch_bounds(start, end) -> tuple[int, int]:

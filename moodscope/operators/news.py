@@ -13,22 +13,7 @@ from pyspark.sql import functions as F
 from moodscope import config as C
 from moodscope.functions import lookup, number_or_zero, pad_code, round_half_even, title_case, whole_or_zero, within
 from moodscope.operators.stats import clipped_zscore
-
-_ACTOR = ["Code", "Name", "CountryCode", "KnownGroupCode", "EthnicCode", "Religion1Code", "Religion2Code", "Type1Code", "Type2Code", "Type3Code"]
-_GEO = ["Type", "FullName", "CountryCode", "ADM1Code", "Lat", "Long", "FeatureID"]
-
-# The archive's 58 columns in file order.
-ARCHIVE_COLUMNS = (
-    ["GlobalEventID", "Day", "MonthYear", "Year", "FractionDate"]
-    + [f"Actor1{s}" for s in _ACTOR]
-    + [f"Actor2{s}" for s in _ACTOR]
-    + ["IsRootEvent", "EventCode", "EventBaseCode", "EventRootCode", "QuadClass"]
-    + ["GoldsteinScale", "NumMentions", "NumSources", "NumArticles", "AvgTone"]
-    + [f"Actor1Geo_{s}" for s in _GEO]
-    + [f"Actor2Geo_{s}" for s in _GEO]
-    + [f"ActionGeo_{s}" for s in _GEO]
-    + ["DATEADDED", "SOURCEURL"]
-)
+from moodscope.sources.tables import ARCHIVE_COLUMNS
 
 REAL_MEASURES = ("GoldsteinScale", "AvgTone")
 WHOLE_MEASURES = ("NumMentions", "NumSources", "NumArticles")

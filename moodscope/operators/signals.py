@@ -30,26 +30,15 @@ INDEX_COLUMNS = [
 def merge_search_batches(interest: DataFrame) -> DataFrame:
     """Align keyword batches on date; each keyword keeps the values of its first batch.
 
-    One row per (date, keyword) for every date of any batch and every
-    keyword: the grid is built by pivoting the chosen values to one column
-    per keyword (dates with no chosen value keep their row) and unpivoting
-    back, so no cross join is needed.  The keyword list is distinct search
-    terms, a handful per study.
+    One row per (date, keyword) for every date of any batch and every keyword,
+    compared as they are written.  Each keyword gets the set of all dates, one
+    array of calendar days, and then its own values.
     """
     source = interest.groupBy("keyword").agg(F.min("batch").alias("batch"))
-    chosen = interest.join(source, ["keyword", "batch"], "left_semi").select("date", "keyword", "interest")
-    keywords = sorted(r["keyword"] for r in source.select("keyword").collect())
-    every_date = interest.select("date").distinct().select("date", F.lit(None).cast("string").alias("keyword"), F.lit(None).cast("int").alias("interest"))
-    if not keywords:
-        return every_date.where(F.lit(False))
-    wide = (
-        chosen.unionByName(every_date)
-        .groupBy("date")
-        .pivot("keyword", keywords)
-        .agg(F.max("interest"))
-    )
-    long = wide.unpivot(["date"], [F.col(f"`{k}`") for k in keywords], "keyword", "interest")
-    return long.select("date", "keyword", F.col("interest").cast("int").alias("interest"))
+    values = interest.join(source, ["keyword", "batch"], "left_semi").groupBy("date", "keyword").agg(F.max("interest").cast("int").alias("interest"))
+    dates = interest.agg(F.collect_set("date")).scalar()
+    grid = source.select("keyword", dates.alias("dates")).select(F.explode("dates").alias("date"), "keyword")
+    return grid.join(values, ["date", "keyword"], "left").select("date", "keyword", "interest")
 
 
 def daily_search_average(merged: DataFrame) -> DataFrame:

@@ -25,12 +25,14 @@ def tables(spark: SparkSession, base_dir: str) -> Tables:
 
 # Bumped whenever the layout of written tables or stream state changes, so a
 # new release never resumes from state written by an incompatible one.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def output_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
     """Output folder for a job over ``base_dir``; studies in different folders never share outputs."""
-    tag = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:10]
+    # a folder in a remote store is named in full; only a local one depends on the working directory
+    place = base_dir if "://" in base_dir else os.path.abspath(base_dir)
+    tag = hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:10]
     return workspace(spark, f"study-{tag}-layout{LAYOUT_VERSION}", *parts)
 
 

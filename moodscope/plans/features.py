@@ -226,8 +226,9 @@ def approx_daily_active_participants(spark: SparkSession, base_dir: str, rsd: fl
     t = tables(spark, base_dir)
     roster = t.participants
     start, end, tz = C.STUDY_START, C.STUDY_END, C.STUDY_TZ
-    act = S.activity_in_window(t.activity_readings, roster, start, end, tz).select("uid", "date")
-    gps = S.counted_fixes(t.gps_fixes, roster, start, end, tz).select("uid", "date")
-    iv = S.interval_starts_in_window(t.interval_logs, roster, None, start, end, tz).select("uid", "date")
-    both = act.unionByName(gps).unionByName(iv)
+    act = S.activity_in_window(t.activity_readings, None, start, end, tz).select("uid", "date")
+    gps = S.counted_fixes(t.gps_fixes, None, start, end, tz).select("uid", "date")
+    iv = S.interval_starts_in_window(t.interval_logs, None, None, start, end, tz).select("uid", "date")
+    # the roster joins participant-days, not readings
+    both = restrict_to_roster(act.unionByName(gps).unionByName(iv).distinct(), roster)
     return both.groupBy("date").agg(F.approx_count_distinct("uid", rsd).alias("approx_active"))

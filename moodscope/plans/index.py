@@ -10,7 +10,8 @@ from moodscope.operators import audits as A
 from moodscope.operators import news as N
 from moodscope.operators import signals as G
 from moodscope.plans.common import output_path, tables, write_output
-from moodscope.sources.files import csv_round_trip
+from moodscope.functions import whole_or_zero
+from moodscope.sources.files import csv_round_trip, unpack_event_archives
 
 
 def staged_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,6 +29,22 @@ def news_archive_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_output(spark, base_dir, "news_staging", df, partition_by="date").select(*df.columns)
 
 
+def event_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load delivered daily archives into staging, each whole or not at all, and report on each.
+
+    Every archive is unpacked once; staging and the report read what was unpacked.
+    """
+    files = spark.read.parquet(tables(spark, base_dir).path("raw_files"))
+    lines = write_output(spark, base_dir, "archive_lines", unpack_event_archives(files, C.INDEX_START, C.INDEX_END))
+    staged = N.stage_events(lines.where("loaded = 1").drop("path", "loaded"), C.INDEX_START, C.INDEX_END)
+    write_output(spark, base_dir, "archive_staging", staged, partition_by="date")
+    domestic = (F.col("loaded") == 1) & F.col("ActionGeo_CountryCode").eqNullSafe(C.NEWS_COUNTRY)
+    salient = domestic & (whole_or_zero("NumSources") >= C.MIN_SOURCES) & (whole_or_zero("NumMentions") >= C.MIN_MENTIONS)
+    return lines.groupBy("path", F.col("file_date").alias("date")).agg(
+        F.max("loaded").alias("loaded"), F.count_if(F.col("loaded") == 1).alias("n_lines"),
+        F.count_if(domestic).alias("n_in_country"), F.count_if(salient).alias("n_salient"))
+
+
 def salient_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Salient in-country events with labels, description and salience score."""
     return salient(spark, base_dir).select(*N.SALIENT_EVENT_COLUMNS)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.errors.exceptions.captured import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +56,8 @@ def fit_mood_context_model(frame: DataFrame) -> DataFrame:
         se, tv, pv = summ.coefficientStandardErrors, summ.tValues, summ.pValues
         # Spark lists the intercept last; reorder to put it first.
         se, tv, pv = [se[-1], *se[:-1]], [tv[-1], *tv[:-1]], [pv[-1], *pv[:-1]]
-    except Exception:
+    except UnsupportedOperationException:
+        # collinear terms: Spark falls back to a solver without standard errors
         se = tv = pv = [None] * len(coefs)
     rows = [
         (term, coefs[i], None if se[i] is None else float(se[i]), None if tv[i] is None else float(tv[i]),

@@ -25,14 +25,19 @@ TABLE_NAMES = (
 )
 
 
-_NEWS_TEXT = [
-    "GlobalEventID", "Day", "MonthYear", "Year", "FractionDate",
-    *[f"Actor{i}{c}" for i in (1, 2) for c in ("Code", "Name", "CountryCode", "KnownGroupCode", "EthnicCode",
-                                               "Religion1Code", "Religion2Code", "Type1Code", "Type2Code", "Type3Code")],
-    "IsRootEvent", "EventCode", "EventBaseCode", "EventRootCode", "QuadClass",
-    "GoldsteinScale", "NumMentions", "NumSources", "NumArticles", "AvgTone",
-    *[f"{g}_{c}" for g in ("Actor1Geo", "Actor2Geo", "ActionGeo") for c in ("Type", "FullName", "CountryCode", "ADM1Code", "Lat", "Long", "FeatureID")],
-    "DATEADDED", "SOURCEURL",
+# The daily event archive's 58 columns in file order.
+ARCHIVE_COLUMNS = [
+    "GlobalEventID", "Day", "MonthYear", "Year", "FractionDate", "Actor1Code", "Actor1Name",
+    "Actor1CountryCode", "Actor1KnownGroupCode", "Actor1EthnicCode", "Actor1Religion1Code",
+    "Actor1Religion2Code", "Actor1Type1Code", "Actor1Type2Code", "Actor1Type3Code", "Actor2Code",
+    "Actor2Name", "Actor2CountryCode", "Actor2KnownGroupCode", "Actor2EthnicCode", "Actor2Religion1Code",
+    "Actor2Religion2Code", "Actor2Type1Code", "Actor2Type2Code", "Actor2Type3Code", "IsRootEvent",
+    "EventCode", "EventBaseCode", "EventRootCode", "QuadClass", "GoldsteinScale", "NumMentions", "NumSources",
+    "NumArticles", "AvgTone", "Actor1Geo_Type", "Actor1Geo_FullName", "Actor1Geo_CountryCode",
+    "Actor1Geo_ADM1Code", "Actor1Geo_Lat", "Actor1Geo_Long", "Actor1Geo_FeatureID", "Actor2Geo_Type",
+    "Actor2Geo_FullName", "Actor2Geo_CountryCode", "Actor2Geo_ADM1Code", "Actor2Geo_Lat", "Actor2Geo_Long",
+    "Actor2Geo_FeatureID", "ActionGeo_Type", "ActionGeo_FullName", "ActionGeo_CountryCode",
+    "ActionGeo_ADM1Code", "ActionGeo_Lat", "ActionGeo_Long", "ActionGeo_FeatureID", "DATEADDED", "SOURCEURL",
 ]
 
 # Declared schemas of the study tables.  Reading with a schema skips Parquet
@@ -53,7 +58,7 @@ SCHEMAS = {
         "sleep_hours int, sleep_quality int"
     ),
     "phq9_surveys": "response_id bigint, uid string, wave string, phq9_score int",
-    "news_events": ", ".join(f"`{c}` string" for c in _NEWS_TEXT) + ", file_date date",
+    "news_events": ", ".join(f"`{c}` string" for c in ARCHIVE_COLUMNS) + ", file_date date",
     "search_interest": "batch int, date date, keyword string, interest int, is_partial boolean",
     "site_weather": "date date, temp_c double, precip_mm double",
 }

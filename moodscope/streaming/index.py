@@ -7,8 +7,9 @@ Each micro-batch:
 2. recomputes the per-day news signal only for the archive days the batch
    touched, reading just those days' stored lines (partition pruning), and
    replaces those days in a day-level table;
-3. restates the whole index from the day-level table: every new day changes
-   the z-scores of all days, but that table has one row per day.
+
+After the last batch the whole index is restated from the day-level table: every
+new day changes the z-scores of all days, but that table has one row per day.
 
 The work per batch grows with the days it touches, not with the archive.
 """
@@ -26,13 +27,6 @@ from moodscope.sources.store import table_exists
 from moodscope.streaming.sources import read_table_stream
 
 
-def restated_index(spark: SparkSession, archive: DataFrame, interest: DataFrame, start=C.INDEX_START, end=C.INDEX_END) -> DataFrame:
-    """The index over the archive lines and search interest given."""
-    news = N.news_mood(N.salient_events(N.stage_events(archive, start, end)))
-    search = G.search_mood(G.merge_search_batches(interest))
-    return G.societal_mood_index(spark, news, search, start, end)
-
-
 def run_index_stream(
     spark: SparkSession,
     archive_path: str,
@@ -44,7 +38,7 @@ def run_index_stream(
     start=C.INDEX_START,
     end=C.INDEX_END,
 ) -> DataFrame:
-    """Consume every archive file available now, restating the index after each batch."""
+    """Consume every archive file available now, then restate the index."""
     stream = read_table_stream(spark, archive_path, max_files_per_trigger)
     columns = stream.columns
     lines_path, days_path = f"{store_path}/lines", f"{store_path}/days"
@@ -59,15 +53,16 @@ def run_index_stream(
             lines = spark.read.parquet(lines_path).where(F.col("file_date").isin(touched)).select(*columns)
             daily = N.daily_news_raw(N.salient_events(N.stage_events(lines, start, end)))
             daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(days_path)
-        if table_exists(spark, days_path):
-            days = spark.read.parquet(days_path)
-        else:
-            days = spark.createDataFrame([], N.daily_news_raw(N.salient_events(N.stage_events(batch.limit(0), start, end))).schema)
-        index = G.societal_mood_index(spark, N.score_news(days), search, start, end)
-        index.write.mode("overwrite").parquet(index_path)
 
     q = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
     q.awaitTermination()
+    # restated on every call, as search interest may have changed without news
+    if table_exists(spark, days_path):
+        days = spark.read.parquet(days_path)
+    else:
+        none = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns)).withColumn("file_date", F.lit(None).cast("date"))
+        days = N.daily_news_raw(N.salient_events(N.stage_events(none, start, end)))
+    G.societal_mood_index(spark, N.score_news(days), search, start, end).write.mode("overwrite").parquet(index_path)
     return spark.read.parquet(index_path)
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,17 +54,19 @@ def stage_archive_days(
     end=C.INDEX_END,
     max_days: int | None = None,
     parallel_days: int = 8,
+    again: Iterable[dt.date] = (),
 ) -> int:
     """Stage the uncommitted archive days of the window; returns the number staged.
 
     Each day is written and then committed on its own, up to
     ``parallel_days`` days at a time.  ``max_days`` stops after that many
-    days, earliest first, as a scheduler's time slice would.
+    days, earliest first, as a scheduler's time slice would.  Days in ``again``
+    are staged anew though they are committed, as after a corrected delivery.
     """
     s, e = C.check_window(start, end)
     days = sorted(r["file_date"] for r in archive.where(F.col("file_date").between(F.lit(s), F.lit(e))).select("file_date").distinct().collect())
     done = committed_days(spark, log_path)
-    todo = [d for d in days if d not in done]
+    todo = [d for d in days if d not in done or d in set(again)]
     if max_days is not None:
         todo = todo[:max_days]
     staged = stage_events(archive, s, e)
