@@ -35,13 +35,30 @@ SPELLINGS = [
 ]
 
 
-def canonical(text: Column) -> Column:
-    """Lower case, without copyright lines and punctuation, one spelling for each word, single spaces."""
-    kept = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|©|\(c\)).*$", " ")
-    words = F.concat(F.lit(" "), F.regexp_replace(kept, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
+#: Known digests sent to every task at most; longer lists are joined by a shuffle.
+MOST_SENT = 10_000
+
+#: Stands for a blank line while a text is canonicalised.
+BLANK = "\x01"
+
+
+def canonical_lines(text: Column) -> Column:
+    """The lines of a text in lower case, without copyright lines and punctuation, with one spelling for each word.
+
+    A line without a word is empty, or BLANK if it was blank to begin with.
+    """
+    marked = F.regexp_replace(F.replace(F.lower(text), F.lit(BLANK), F.lit(" ")), r"(?dm)^[ \t\r]*$", BLANK)
+    kept = F.regexp_replace(marked, r"(?dm)^[^\p{L}\p{N}\n]*(?:copyright\b|©|\(c\)).*$", " ")
+    # two spaces between words, so that neighbours can both be respelled
+    words = F.replace(F.regexp_replace(kept, rf"[^\p{{L}}\p{{N}}\n{BLANK}]+", "  "), F.lit("\n"), F.lit("  \n  "))
+    words = F.concat(F.lit("  "), words, F.lit("  "))
     for spelling, usual in SPELLINGS:
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {usual} "))
-    return F.trim(F.regexp_replace(words, " +", " "))
+    return F.transform(F.split(F.replace(words, F.lit("  "), F.lit(" ")), "\n"), lambda line: F.trim(line))
+
+
+def _joined(lines: Column) -> Column:
+    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
 
 
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -54,22 +71,27 @@ def scan_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
 
     Returns doc_id, part (document, paragraph or line), part_no (from 0) and
     licence_id, one row per match and input row.  A text is compared as a
-    paragraph only if the document has several, and as a line only if the
-    paragraph has; what is null, empty or all punctuation matches nothing.  Texts
+    paragraph only if the document has several, and line by line only if it has
+    several lines; what is null, empty or all punctuation matches nothing.  Texts
     listed twice under one identifier count once; other columns are ignored.
     """
-    digests = known.select("licence_id", F.sha2(canonical(F.col("text")), 256).alias("digest")).where(F.length(canonical(F.col("text"))) > 0).distinct()
-    split = docs.select(docs[id_col].alias("doc_id"), docs[text_col].cast("string").alias("text")).where("text is not null").select(
-        "doc_id", "text", F.split("text", r"\n[ \t\r]*\n\s*").alias("paragraphs"), F.split("text", r"\n").alias("lines"))
+
+    def forms(texts: DataFrame) -> DataFrame:
+        """Adds the canonical form of the whole text, its paragraphs and its lines."""
+        lines = texts.withColumn("lines", canonical_lines(F.col("text"))).withColumn("marked", _joined(F.col("lines")))
+        return lines.withColumn("paragraphs", F.split("marked", f" ?{BLANK}(?: ?{BLANK})* ?")).withColumn("whole", _joined(F.col("paragraphs")))
+
+    digests = forms(known.select("licence_id", "text")).where("whole <> ''").select("licence_id", F.sha2("whole", 256).alias("digest")).distinct()
+    if digests.limit(MOST_SENT + 1).count() <= MOST_SENT:
+        digests = F.broadcast(digests)
 
     def parts(name: str, texts: Column) -> Column:
-        return F.transform(texts, lambda text, i: F.struct(F.lit(name).alias("part"), i.cast("long").alias("part_no"), text.alias("text")))
-
-    none = F.filter(parts("line", F.col("lines")), lambda _: F.lit(False))
-    units = split.select("doc_id", F.explode(F.concat(
-        parts("document", F.array("text")),
-        F.when((F.size("paragraphs") > 1), parts("paragraph", F.col("paragraphs"))).otherwise(none),
-        F.when((F.size("lines") > 1), parts("line", F.col("lines"))).otherwise(none),
-    )).alias("unit")).select("doc_id", "unit.*")
-    sought = units.select("doc_id", "part", "part_no", canonical(F.col("text")).alias("form")).where("form <> ''")
-    return sought.withColumn("digest", F.sha2("form", 256)).join(digests, "digest").select("doc_id", "part", "part_no", "licence_id")
+        return F.transform(texts, lambda form, i: F.struct(F.lit(name).alias("part"), i.cast("long").alias("part_no"), F.sha2(form, 256).alias("digest")))
+
+    def several(texts: str) -> Column:
+        return F.when(F.size(texts) > 1, F.col(texts)).otherwise(F.array().cast("array<string>"))
+
+    texts = docs.select(docs[id_col].alias("doc_id"), docs[text_col].cast("string").alias("text"))
+    # digests are made before the rows are split up: no later filter can have a text canonicalised again
+    units = forms(texts).select("doc_id", F.explode(F.concat(parts("document", F.array("whole")), parts("paragraph", several("paragraphs")), parts("line", several("lines")))).alias("unit"))
+    return units.select("doc_id", "unit.*").join(digests, "digest").select("doc_id", "part", "part_no", "licence_id")
