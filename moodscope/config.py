@@ -59,18 +59,15 @@ ZSCORE_CLIP = 3.0
 SEARCH_LAG = 1
 TOP_EVENTS = 5
 
-# Search keywords tracked for the anxiety signal (geography US).
-SEARCH_KEYWORDS = ("anxiety", "depression", "can't sleep", "how to cope", "overwhelmed")
-
-# Annotated public events: (date, label, category, polarity).
+# Annotated public events: (date, category, polarity).
 KNOWN_EVENTS = (
-    ("2013-04-15", "Boston Marathon bombing", "violence", "negative"),
-    ("2013-04-17", "Senate rejects gun control", "political", "negative"),
-    ("2013-04-19", "Bomber captured", "political", "mixed"),
-    ("2013-05-03", "Dow hits record high", "economic", "positive"),
-    ("2013-05-10", "IRS scandal breaks", "political", "negative"),
-    ("2013-05-13", "DOJ seizes AP phone records", "political", "negative"),
-    ("2013-05-20", "Oklahoma tornado EF5", "violence", "negative"),
+    ("2013-04-15", "violence", "negative"),
+    ("2013-04-17", "political", "negative"),
+    ("2013-04-19", "political", "mixed"),
+    ("2013-05-03", "economic", "positive"),
+    ("2013-05-10", "political", "negative"),
+    ("2013-05-13", "political", "negative"),
+    ("2013-05-20", "violence", "negative"),
 )
 
 # Academic and public periods flagged in the panel: (name, first day, last day).

@@ -4,7 +4,7 @@ All of them are built from ``pyspark.sql.functions`` so they run inside the
 JVM and join whole-stage code generation; none is a Python UDF.
 """
 
-from moodscope.functions.dates import epoch_bounds, epoch_range, local_date, within
+from moodscope.functions.dates import epoch_range, local_date, within
 from moodscope.functions.identity import pseudonym
 from moodscope.functions.mathx import clip, haversine_km, round_half_even
 from moodscope.functions.numbers import decimal_or_int, number_or_zero, parse_number, whole_or_zero
@@ -13,7 +13,6 @@ from moodscope.functions.text import lookup, pad_code, title_case
 __all__ = [
     "clip",
     "decimal_or_int",
-    "epoch_bounds",
     "epoch_range",
     "haversine_km",
     "local_date",

@@ -27,19 +27,6 @@ def local_date(epoch: Column | str, tz: str) -> Column:
     return F.when(e.between(-62_135_596_800, _MAX_EPOCH), local.cast("date"))
 
 
-def epoch_bounds(start, end) -> tuple[int, int]:
-    """Loose Unix-second bounds covering every instant whose local day is in the window.
-
-    Used as a cheap filter before the zone conversion (and pushed into Parquet
-    scans of numeric time columns).  Any zone lies within 14 hours of UTC, so
-    one spare day on each side is always enough.
-    """
-    s, e = check_window(start, end)
-    lo = _dt.datetime(s.year, s.month, s.day, tzinfo=_dt.timezone.utc) - _dt.timedelta(days=1)
-    hi = _dt.datetime(e.year, e.month, e.day, tzinfo=_dt.timezone.utc) + _dt.timedelta(days=2)
-    return int(lo.timestamp()), int(hi.timestamp())
-
-
 def epoch_range(start, end, tz: str) -> tuple[int, int]:
     """Exact Unix-second range ``[lo, hi)`` of the local days ``start..end`` in zone ``tz``.
 

@@ -127,40 +127,36 @@ def prominence_weights(
     )
 
 
-def event_id_number(df: DataFrame) -> "F.Column":
-    return F.col("GlobalEventID").try_cast("bigint")
-
-
-def daily_news_signal(weighted: DataFrame) -> DataFrame:
-    """Per day: weighted event mood (0 when weights sum to 0) and plain news statistics.
-
-    The dominant event is the description of the heaviest event, ties broken
-    by the lowest numeric event ID; ``max_by`` keeps it a partial aggregate.
-    """
-    w = F.col("effective_weight")
-    rank_key = F.struct(w, -F.coalesce(F.col("GlobalEventID").try_cast("bigint"), F.lit(0)))
-    agg = weighted.groupBy("date").agg(
-        F.sum(F.col("event_mood") * w).alias("_mw"),
-        F.sum(w).alias("_w"),
-        F.avg("AvgTone").alias("gdelt_avg_tone"),
-        F.avg("GoldsteinScale").alias("gdelt_avg_goldstein"),
-        F.sum("NumMentions").cast("bigint").alias("gdelt_total_mentions"),
-        F.sum("NumSources").cast("bigint").alias("gdelt_total_sources"),
-        F.count("GlobalEventID").alias("gdelt_salient_events"),
-        F.max_by("event_description", rank_key).alias("gdelt_dominant_event"),
-    )
-    raw = F.when(F.col("_w") != 0, F.col("_mw") / F.col("_w")).otherwise(F.lit(0.0))
-    return agg.withColumn("gdelt_mood_raw", raw).drop("_mw", "_w")
-
-
 def daily_news_raw(
     salient: DataFrame,
     goldstein_weight: float = C.GOLDSTEIN_WEIGHT,
     threshold: float = C.PROMINENCE_THRESHOLD,
     boost: float = C.PROMINENCE_BOOST,
 ) -> DataFrame:
-    """Per-day news signal before scoring; each day depends only on its own events."""
-    return daily_news_signal(prominence_weights(event_mood(salient, goldstein_weight), threshold, boost))
+    """Per day: weighted event mood (0 when weights sum to 0) and plain news statistics, before scoring.
+
+    An event's weight depends only on its day and its mentions, so events are
+    first summed by both; the day's median comes from those counts, and the
+    events are read once.  The dominant event is the description of the
+    heaviest event, ties broken by the lowest numeric event ID.
+    """
+    order = -F.coalesce(F.col("GlobalEventID").try_cast("bigint"), F.lit(0))
+    alike = event_mood(salient, goldstein_weight).groupBy("date", "NumMentions").agg(
+        F.count("*").alias("n"), F.count("GlobalEventID").alias("n_ids"), F.sum("event_mood").alias("mood"), F.sum("AvgTone").alias("tone"),
+        F.sum("GoldsteinScale").alias("goldstein"), F.sum("NumSources").alias("sources"),
+        F.max_by("event_description", order).alias("described"), F.max(order).alias("order"))
+    median = F.expr("percentile(NumMentions, 0.5D, n)").over(Window.partitionBy("date"))
+    boosted = F.when(F.col("NumMentions") > F.lit(float(threshold)) * median, F.lit(float(boost))).otherwise(F.lit(1.0))
+    w, n = F.col("w"), F.sum("n")
+    return alike.withColumn("w", F.col("NumMentions").cast("double") * boosted).groupBy("date").agg(
+        (F.sum("tone") / n).alias("gdelt_avg_tone"),
+        (F.sum("goldstein") / n).alias("gdelt_avg_goldstein"),
+        F.sum(F.col("NumMentions") * F.col("n")).cast("bigint").alias("gdelt_total_mentions"),
+        F.sum("sources").cast("bigint").alias("gdelt_total_sources"),
+        F.sum("n_ids").cast("bigint").alias("gdelt_salient_events"),
+        F.max_by("described", F.struct(w, "order")).alias("gdelt_dominant_event"),
+        F.coalesce(F.try_divide(F.sum(F.col("mood") * w), F.sum(w * F.col("n"))), F.lit(0.0)).alias("gdelt_mood_raw"),
+    )
 
 
 def score_news(daily: DataFrame, clip: float = C.ZSCORE_CLIP) -> DataFrame:

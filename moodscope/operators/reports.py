@@ -77,10 +77,10 @@ def event_report_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def known_events_frame(spark: SparkSession, events: Sequence[tuple[str, str, str, str]] = C.KNOWN_EVENTS) -> DataFrame:
-    """The annotated public events as ``(date, label, category, polarity)``."""
-    rows = [(C.to_date(d), label, cat, pol) for d, label, cat, pol in events]
-    return spark.createDataFrame(rows, "date date, label string, category string, polarity string")
+def known_events_frame(spark: SparkSession, events: Sequence[tuple[str, str, str]] = C.KNOWN_EVENTS) -> DataFrame:
+    """The annotated public events as ``(date, category, polarity)``."""
+    rows = [(C.to_date(d), category, polarity) for d, category, polarity in events]
+    return spark.createDataFrame(rows, "date date, category string, polarity string")
 
 
 def annotate_nearest_day(known: DataFrame, index: DataFrame, start=C.INDEX_START, end=C.INDEX_END) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodscope import config as C
-from moodscope.functions import haversine_km, pseudonym, within
+from moodscope.functions import pseudonym, within
 from moodscope.functions.dates import window_local_date
-from moodscope.functions.numbers import truncated_long
 from moodscope.operators.cleaning import (
     accurate_fixes,
     clean_affect_responses,
+    distance_from_anchor,
     in_local_window,
     text_epoch_in_window,
     pseudonymize,
@@ -49,13 +49,6 @@ def daily_affect(
     return pseudonymize(agg, salt).select(*KEY, "pam_score_mean", "pam_n_responses")
 
 
-def parse_activity(readings: DataFrame) -> DataFrame:
-    """Activity lines with a readable timestamp, as ``(uid, epoch, activity)``."""
-    return readings.select(
-        "uid", truncated_long("timestamp").alias("epoch"), F.col("activity").cast("int").alias("activity")
-    ).where(F.col("epoch").isNotNull())
-
-
 def activity_in_window(readings: DataFrame, roster: DataFrame | None, start, end, tz: str) -> DataFrame:
     """Counted roster readings of the window as ``(uid, epoch, activity, date)``."""
     r = readings.select("uid", "timestamp", F.col("activity").cast("int").alias("activity"))
@@ -222,8 +215,7 @@ def daily_location(
 
 def mobility_features(location: DataFrame, salt: str) -> DataFrame:
     """Hash a daily location table and replace its position by the distance from campus."""
-    km = haversine_km(F.lit(C.ANCHOR_LAT), F.lit(C.ANCHOR_LON), F.col("latitude"), F.col("longitude"), C.EARTH_RADIUS_KM)
-    return pseudonymize(location, salt).select(*KEY, "n_gps_readings", "mean_accuracy", km.alias("km_from_campus"))
+    return pseudonymize(distance_from_anchor(location), salt).select(*KEY, "n_gps_readings", "mean_accuracy", "km_from_campus")
 
 
 def daily_mobility(gps, roster, salt, start=C.STUDY_START, end=C.STUDY_END, tz=C.STUDY_TZ):

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from moodscope import config as C
 from moodscope.operators import context as X
+from moodscope.operators import effects as E
 from moodscope.operators import panel as P
 from moodscope.operators import rhythm as R
 from moodscope.operators import sensing as S
 from moodscope.operators.signals import calendar
 from moodscope.operators.stats import pearson
 from moodscope.plans.common import resolve_salt, tables, write_output
+from moodscope.plans.context import participant_weather
 from moodscope.plans.index import mood_index
 
 
@@ -157,3 +159,50 @@ def signal_mood_correlation_by_context(spark: SparkSession, base_dir: str, salt:
     between phone behaviour and self-reported mood differs across contexts.
     """
     return P.signal_mood_by_context(build_panel(spark, base_dir, salt))
+
+
+def _signal_days(spark: SparkSession, base_dir: str, salt: str | None, intervals: dict[str, str], mobility: bool = True) -> DataFrame:
+    """Phone signals per participant-day: stationary share, hours by sensor, and distance from campus."""
+    t, s = tables(spark, base_dir), resolve_salt(spark, salt)
+    families = [
+        (S.daily_activity(t.activity_readings, t.participants, s), ["frac_stationary"]),
+        (S.daily_interval_families(t.interval_logs, t.participants, s, intervals), list(intervals.values())),
+    ]
+    if mobility:
+        families.append((S.daily_mobility(t.gps_fixes, t.participants, s), ["km_from_campus"]))
+    return P.side_by_side(families)
+
+
+def stress_vs_sensing(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Which passive signal tracks a participant's reported stress: correlation over their days, per signal."""
+    t, s = tables(spark, base_dir), resolve_salt(spark, salt)
+    hours = {"dark": "dark_hours", "conversation": "conversation_hours"}
+    days = _signal_days(spark, base_dir, salt, hours, mobility=False)
+    return E.stress_vs_signals(S.daily_self_reports(t.self_reports, t.participants, s), days, ["frac_stationary", *hours.values()])
+
+
+def depression_vs_behaviour(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Whether depression scores before and after the term go with sensed behaviour, signal by signal."""
+    hours = {"dark": "dark_hours", "conversation": "conversation_hours"}
+    days = _signal_days(spark, base_dir, salt, hours)
+    return E.depression_vs_signals(phq9_change(spark, base_dir, salt), days, ["frac_stationary", *hours.values(), "km_from_campus"])
+
+
+def affect_around_public_events(spark: SparkSession, base_dir: str, salt: str | None = None, days: int = 3) -> DataFrame:
+    """The same participants' affect just before and just after each annotated public event."""
+    return E.around_events(_affect(spark, base_dir, salt), [date for date, *_ in C.KNOWN_EVENTS], days)
+
+
+def confound_adjusted_signal_effects(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Whether the link between each phone signal and mood changes once context is taken into account."""
+    t, s = tables(spark, base_dir), resolve_salt(spark, salt)
+    hours = {"dark": "dark_hours", "phonelock": "phonelock_hours", "conversation": "conversation_hours"}
+    deadlines = S.daily_deadlines(t.deadline_matrix, t.participants, s).where(F.col("hashed_uid").isNotNull())
+    families = [
+        (_affect(spark, base_dir, salt), ["pam_score_mean"]), (_signal_days(spark, base_dir, salt, hours), ["frac_stationary", *hours.values(), "km_from_campus"]),
+        (deadlines, ["has_deadline"]), (participant_weather(spark, base_dir, salt), ["temperature_2m_mean", "precipitation_sum"]),
+    ]
+    index = mood_index(spark, base_dir).select("date", "compound_mood")
+    days = P.side_by_side(families).where("pam_score_mean is not null").join(index, "date").withColumn("weekend", (F.weekday("date") >= 5).cast("int"))
+    context = ["weekend", "has_deadline", "temperature_2m_mean", "precipitation_sum", "compound_mood"]
+    return E.adjusted_effects(days, "pam_score_mean", ["frac_stationary", *hours.values(), "km_from_campus"], context)

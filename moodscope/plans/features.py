@@ -14,11 +14,17 @@ from moodscope.functions import local_date, pseudonym
 from moodscope.operators import sensing as S
 from moodscope.operators.cleaning import restrict_to_roster
 from moodscope.operators.panel import side_by_side
+from moodscope.operators.rest import nightly_sleep
+from moodscope.operators.rhythm import term_week
 from moodscope.plans.common import output_path, resolve_salt, tables, write_output
 from moodscope.sources.files import csv_round_trip
 from moodscope.sources.store import write_tables
 
 FEATURE_TABLES = ("affect", "activity", "dark", "conversation", "gps", "deadlines")
+WIDE_COLUMNS = [
+    "pam_score_mean", "pam_n_responses", "frac_stationary", "n_activity_readings", "dark_hours", "conversation_hours",
+    "n_gps_readings", "mean_accuracy", "km_from_campus", "n_deadlines", "has_deadline",
+]
 
 
 def build_features(spark: SparkSession, base_dir: str, salt: str | None = None) -> dict[str, DataFrame]:
@@ -69,6 +75,12 @@ def daily_phonelock_hours(spark: SparkSession, base_dir: str, salt: str | None =
     return S.daily_phonelock_hours(t.interval_logs, t.participants, resolve_salt(spark, salt))
 
 
+def nightly_sleep_estimate(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Longest time each night that a participant's phone lay dark and locked."""
+    t = tables(spark, base_dir)
+    return nightly_sleep(t.interval_logs, t.participants, resolve_salt(spark, salt))
+
+
 def daily_mobility(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
     """Fix count, mean accuracy and distance from campus per participant-day; writes the mobility table."""
     t = tables(spark, base_dir)
@@ -156,28 +168,34 @@ def feature_csv_roundtrip(spark: SparkSession, base_dir: str, salt: str | None =
     return out
 
 
-def participant_day_wide(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
-    """All six feature families side by side, one row per participant-day seen in any of them."""
-    f = build_features(spark, base_dir, salt)
-    t = tables(spark, base_dir)
-    # Dark and conversation hours come from one pass over the interval logs.
-    intervals = S.daily_interval_families(
-        t.interval_logs, t.participants, resolve_salt(spark, salt), {"dark": "dark_hours", "conversation": "conversation_hours"}
-    )
+def wide_features(f: dict[str, DataFrame], intervals: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Daily feature tables side by side; dark and conversation hours come from ``intervals``."""
     wide = side_by_side(
         [
             (f["affect"], ["pam_score_mean", "pam_n_responses"]),
             (f["activity"], ["frac_stationary", "n_activity_readings"]),
-            (intervals, ["dark_hours", "conversation_hours"]),
+            *intervals,
             (f["gps"], ["n_gps_readings", "mean_accuracy", "km_from_campus"]),
             (f["deadlines"].where(F.col("hashed_uid").isNotNull()), ["n_deadlines", "has_deadline"]),
         ]
     )
-    return wide.select(
-        "hashed_uid", "date", "pam_score_mean", "pam_n_responses", "frac_stationary", "n_activity_readings",
-        "dark_hours", "conversation_hours", "n_gps_readings", "mean_accuracy", "km_from_campus",
-        "n_deadlines", "has_deadline",
+    return wide.select("hashed_uid", "date", *WIDE_COLUMNS)
+
+
+def participant_day_wide(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """All six feature families side by side, one row per participant-day seen in any of them."""
+    t = tables(spark, base_dir)
+    # Dark and conversation hours come from one pass over the interval logs.
+    intervals = S.daily_interval_families(
+        t.interval_logs, t.participants, resolve_salt(spark, salt), {"dark": "dark_hours", "conversation": "conversation_hours"}
     )
+    return wide_features(build_features(spark, base_dir, salt), [(intervals, ["dark_hours", "conversation_hours"])])
+
+
+def participant_week_summary(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Per participant and term week: days seen and the mean of every daily feature, days counting alike."""
+    days = participant_day_wide(spark, base_dir, salt)
+    return days.groupBy("hashed_uid", term_week().alias("week_num")).agg(F.count("*").alias("n_days"), *[F.avg(c).alias(c) for c in WIDE_COLUMNS])
 
 
 def participant_compliance(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:

@@ -76,20 +76,27 @@ def search_mood_documented_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.search_mood(search_batch_merge(spark, base_dir), -1)
 
 
-def mood_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 72-day index as a lazy DataFrame (not written)."""
-    return G.societal_mood_index(spark, news_mood_daily(spark, base_dir), search_mood_daily(spark, base_dir))
+def mood_index(spark: SparkSession, base_dir: str, events: DataFrame | None = None) -> DataFrame:
+    """The 72-day index as a lazy DataFrame (not written), from given salient events or the archive's."""
+    news = news_mood_daily(spark, base_dir) if events is None else N.news_mood(events)
+    return G.societal_mood_index(spark, news, search_mood_daily(spark, base_dir))
 
 
 def top_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return N.top_events_per_day(salient(spark, base_dir))
 
 
+def write_index(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Overwrite the daily index and top events tables, both from one scan of the archive."""
+    columns = {"date", "GlobalEventID", *N.TOP_EVENT_COLUMNS}
+    events = write_output(spark, base_dir, "salient_events", salient(spark, base_dir).select(*sorted(columns)))
+    index = write_output(spark, base_dir, "mood_index", mood_index(spark, base_dir, events))
+    return index, write_output(spark, base_dir, "top_events", N.top_events_per_day(events))
+
+
 def societal_mood_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and overwrite the daily index and top events tables; returns the index."""
-    index = write_output(spark, base_dir, "mood_index", mood_index(spark, base_dir))
-    write_output(spark, base_dir, "top_events", top_events(spark, base_dir))
-    return index
+    return write_index(spark, base_dir)[0]
 
 
 def top_events_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,8 +126,7 @@ def news_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def index_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the index and top events as headed CSV folders and check the read-back."""
-    index = write_output(spark, base_dir, "mood_index", mood_index(spark, base_dir))
-    top = write_output(spark, base_dir, "top_events", top_events(spark, base_dir))
+    index, top = write_index(spark, base_dir)
     a = csv_round_trip(spark, "mood_index", index, output_path(spark, base_dir, "csv", "mood_index"))
     b = csv_round_trip(spark, "top_events", top, output_path(spark, base_dir, "csv", "top_events"))
     return a.unionByName(b)

@@ -516,7 +516,7 @@ SELECT CAST(floor(datediff('day', DATE '{C.TERM_START}', date) / 7) + 1 AS INTEG
   count(*) FILTER (WHERE mood_label IN ('Mildly negative', 'Negative')) AS n_negative_days
 FROM mood_index GROUP BY 1"""
 
-_KNOWN = " UNION ALL ".join(f"SELECT DATE '{d}' AS date, '{cat}' AS category, '{pol}' AS polarity" for d, _, cat, pol in C.KNOWN_EVENTS)
+_KNOWN = " UNION ALL ".join(f"SELECT DATE '{d}' AS date, '{cat}' AS category, '{pol}' AS polarity" for d, cat, pol in C.KNOWN_EVENTS)
 
 KNOWN_EVENT_ANNOTATIONS_SQL = f"""{REPORT_BASE}, known AS ({_KNOWN})
 SELECT k.date, k.category, k.polarity,

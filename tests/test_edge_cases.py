@@ -202,12 +202,12 @@ def test_prominence_boost(spark):
 
 
 def test_weighted_news_mood(spark):
-    rows = [(D(2013, 4, 15), 1, 7.0, 20.0), (D(2013, 4, 15), 2, -3.0, 20.0), (D(2013, 4, 15), 3, -37.0, 1005.0)]
-    df = spark.createDataFrame(rows, "date date, GlobalEventID long, event_mood double, effective_weight double")
-    df = df.select("*", F.lit(0.0).alias("AvgTone"), F.lit(0.0).alias("GoldsteinScale"), F.lit(1).alias("NumMentions"),
-                   F.lit(1).alias("NumSources"), F.lit("e").alias("event_description"))
-    r = N.daily_news_signal(df.withColumn("GlobalEventID", F.col("GlobalEventID").cast("string"))).collect()
+    # moods 7, -3 and -37; the third has over ten times the day's median mentions
+    rows = [(i, "01", "1", "5", str(m), str(mood / 0.7), "0", None, None, "US") for i, (mood, m) in enumerate([(7, 20), (-3, 20), (-37, 201)])]
+    events = N.salient_events(N.stage_events(archive(spark, rows)))
+    r = N.daily_news_raw(events).collect()
     assert r[0].gdelt_mood_raw == pytest.approx(-35.507177, abs=1e-6)
+    assert (r[0].gdelt_salient_events, r[0].gdelt_total_mentions) == (3, 241)
 
 
 def test_lag_both_directions(spark):
@@ -281,7 +281,7 @@ def test_forward_fill(spark):
 
 def test_nearest_day_prefers_earlier_on_ties(spark):
     idx = spark.createDataFrame([(D(2013, 4, 14), 1.0), (D(2013, 4, 16), 2.0), (D(2013, 4, 20), 3.0)], "date date, compound_mood double")
-    known = R.known_events_frame(spark, [("2013-04-15", "x", "c", "p"), ("2013-04-19", "y", "c", "p"), ("2013-04-10", "z", "c", "p")])
+    known = R.known_events_frame(spark, [("2013-04-15", "c", "p"), ("2013-04-19", "c", "p"), ("2013-04-10", "c", "p")])
     got = {r.date: r.compound_mood for r in R.annotate_nearest_day(known, idx).collect()}
     assert got == {D(2013, 4, 15): 1.0, D(2013, 4, 19): 3.0, D(2013, 4, 10): 1.0}
     empty = R.annotate_nearest_day(known, idx.where(F.lit(False))).collect()
