@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.llm import jobs
+from moodscope.llm.batches import numbered
 from moodscope.llm.bpe import encode_documents
 from moodscope.llm.decontamination import benchmark_leaks
 from moodscope.llm.language import UNDETERMINED, identify_language, learn_languages
@@ -21,8 +22,8 @@ from moodscope.llm.suffixes import without_repeats
 
 
 def _same(docs: DataFrame, found: DataFrame) -> F.Column:
-    """Joins results to documents by id, a null id included."""
-    return docs["doc_id"].eqNullSafe(found["_id"])
+    """Joins results to numbered documents, a null number included."""
+    return docs["_number"].eqNullSafe(found["_id"])
 
 
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,31 +34,35 @@ def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     prototypes = learn_languages(docs)
     if not prototypes:
         return docs
-    found = identify_language(docs, prototypes).where(F.col("lang_pred") != UNDETERMINED)
+    each = numbered(docs)
+    found = identify_language(each, prototypes, "_number").where(F.col("lang_pred") != UNDETERMINED)
     found = found.groupBy(F.col("doc_id").alias("_id")).agg(F.min("lang_pred").alias("_lang"))
-    return docs.join(found, _same(docs, found)).withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
+    return each.join(found, _same(each, found)).withColumn("lang", F.coalesce("lang", "_lang")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each near-duplicate group."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, _same(docs, kept), "left_semi")
+    each = numbered(docs)
+    kept = near_duplicates(each, "_number").where("kept").select(F.col("doc_id").alias("_id"))
+    return each.join(kept, _same(each, kept), "left_semi").select(docs.columns)
 
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts text that repeats earlier text; a document with nothing left goes."""
     # a cut may leave part of a character behind, which goes too
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    cut = without_repeats(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min(text).alias("_text")).where("_text <> ''")
-    joined = docs.join(cut, _same(docs, cut)).withColumn("text", F.col("_text"))
+    each = numbered(docs)
+    cut = without_repeats(each, "_number").groupBy(F.col("doc_id").alias("_id")).agg(F.min(text).alias("_text")).where("_text <> ''")
+    joined = each.join(cut, _same(each, cut)).withColumn("text", F.col("_text"))
     return joined.withColumn("n_chars", F.length("_text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    each = numbered(docs)
+    leaks = benchmark_leaks(each, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_number")
     leaks = leaks.select(F.col("doc_id").alias("_id"))
-    return docs.join(leaks, _same(docs, leaks), "left_anti")
+    return each.join(leaks, _same(each, leaks), "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

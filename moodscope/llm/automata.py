@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodscope.llm import passages
-from moodscope.llm.batches import keyed_texts, map_rows, restored_id
+from moodscope.llm.batches import map_rows
 from moodscope.llm.rolling import word_windows
 
 WINDOW = 13
@@ -136,22 +136,22 @@ def without_held_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Words are split at ASCII white space and compared as they are.  Returns doc_id,
     n_words, n_removed and kept (the remaining words joined by one space), one row
-    per input row.  A null text has no words.  Texts with a null id come last and
-    count as one document, as do rows that share an id.  Other columns are ignored.
+    per input row.  A null text has no words.  Texts with a null id come last;
+    rows that share id and text are one document, different texts under one id, or
+    without one, are documents of their own.  Other columns are ignored.
     """
-    texts = keyed_texts(docs, id_col, text_col)
+    texts = passages.separate_texts(docs, id_col, text_col)
     reps = passages.first_copies(texts)
     spans = passages.repeated_windows(texts, reps, find_anchors, cut, resolve, F.col("first") < F.col("last"))
     marked = texts.join(reps.select(F.col("rep").alias("key"), F.lit(True).alias("original")), "key", "left").join(spans, "key", "left")
 
     def start():
         def run(rows):
-            for key, text, original, found in rows:
+            for _, text, doc_id, original, found in rows:
                 words = text.split()
                 gone = passages.covered(found, WINDOW, len(words), not original)
-                yield key, len(words), int(gone.sum()), b" ".join(words[i] for i in np.flatnonzero(~gone))
+                yield doc_id, len(words), int(gone.sum()), b" ".join(words[i] for i in np.flatnonzero(~gone))
 
         return run
 
-    cleaned = map_rows(marked.select("key", "text", "original", "spans"), "key long, n_words long, n_removed long, kept binary", start)
-    return cleaned.select(restored_id().alias("doc_id"), "n_words", "n_removed", "kept")
+    return map_rows(marked.select("key", "text", "doc_id", "original", "spans"), "doc_id long, n_words long, n_removed long, kept binary", start)

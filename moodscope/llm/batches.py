@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from moodscope.llm.shared import settled
+
 #: Rows turned into Python objects at a time, and bytes of output held before a batch is sent on.
 SLICE_ROWS = 512
 SEND_BYTES = 4 << 20
@@ -19,14 +21,31 @@ SEND_BYTES = 4 << 20
 NO_ID = (1 << 63) - 1
 
 
-def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Columns key (NO_ID for a null id) and text (UTF-8 bytes, empty for null)."""
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str, *others: str) -> DataFrame:
+    """Columns key (NO_ID for a null id), text (UTF-8 bytes, empty for null) and others."""
     return docs.select(
         F.coalesce(docs[id_col].cast("long"), F.lit(NO_ID)).alias("key"),
         F.coalesce(docs[text_col].cast("binary"), F.lit(b"")).alias("text"),
+        *others,
     )
 
 
+def numbered(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Adds _number, which tells texts apart that share an id or have none.
+
+    Numbers follow the order of ids, null last.  Where no two different texts share
+    an id, they are the ids themselves.
+    """
+    key, text = F.coalesce(docs[id_col].cast("long"), F.lit(NO_ID)), F.coalesce(docs[text_col].cast("binary"), F.lit(b""))
+    known = docs.withColumns({"_key": key, "_digest": F.sha2(text, 256)})
+    shared = known.groupBy("_key").agg((F.min("_digest") < F.max("_digest")).alias("shared"))
+    if not shared.agg(F.bool_or("shared")).first()[0]:
+        return docs.withColumn("_number", docs[id_col].cast("long"))
+    pairs = known.select("_key", "_digest").distinct().repartitionByRange("_key", "_digest").sortWithinPartitions("_key", "_digest")
+    numbers = settled(pairs.withColumn("_number", F.monotonically_increasing_id()))
+    return known.join(numbers, ["_key", "_digest"]).drop("_key", "_digest")
+
+
 def map_rows(df: DataFrame, schema: str, start: Callable[[], Callable[[Iterator[tuple]], Iterable[tuple]]]) -> DataFrame:
     """Rows of `schema` from a generator over the input rows as tuples.
 

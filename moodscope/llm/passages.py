@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodscope.llm.batches import map_arrays, map_rows
+from moodscope.llm.batches import keyed_texts, map_arrays, map_rows, numbered
 
 #: Grams looked at together; a longer text is taken in overlapping stretches.
 STRETCH = 1 << 21
@@ -45,6 +45,12 @@ def anchors(grams: np.ndarray, per_window: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(found), np.concatenate(packed)
 
 
+def separate_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Columns key (one for each different text under an id), text and doc_id."""
+    texts = numbered(docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")))
+    return keyed_texts(texts, "_number", "text", "doc_id")
+
+
 def first_copies(texts: DataFrame) -> DataFrame:
     """rep: the smallest key of each distinct text."""
     return texts.select("key", F.sha2("text", 256).alias("digest")).groupBy("digest").agg(F.min("key").alias("rep")).select("rep")
@@ -60,33 +66,33 @@ def repeated_windows(
     the repeated runs from rows (anchor, key, place, stretch) sorted by anchor,
     key and place.  shared says which anchors count, over first, last (keys) and n.
     """
-    unique = texts.join(reps, texts["key"] == reps["rep"]).select("key", "text")
+    unique = texts.join(reps, texts["key"] == reps["rep"]).select("key", "text", "doc_id")
 
     def start_anchors():
         def run(rows):
-            for key, text in rows:
+            for key, text, _ in rows:
                 grams, places = find(text)
                 yield grams, np.full(len(grams), key, np.int64), places
 
         return run
 
-    # both uses below read the same exchange, so they need the same columns and no null filters
+    # both uses below read the same exchange, so they need the same columns and no null filters; so do all uses of texts
     placed = map_arrays(unique, "gram long not null, key long not null, place long not null", start_anchors).repartition("gram")
     common = placed.groupBy("gram").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.max("place").alias("far"), F.count("*").alias("n")).where(shared & (F.col("first") <= F.col("last")) & F.col("far").isNotNull())
-    wanted = placed.join(common.select("gram"), "gram").groupBy("key").agg(F.collect_list(F.struct("place", "gram")).alias("places"))
+    wanted = placed.join(common.select("gram"), "gram").groupBy("key").agg(F.collect_set(F.struct("place", "gram")).alias("places"))
 
     def start_stretches():
         def run(rows):
-            for key, text, places in rows:
+            for key, text, _, places in rows:
                 at = [p["place"] for p in places]
                 for p, stretch in zip(places, cut(text, at), strict=True):
                     yield p["gram"], key, p["place"], stretch
 
         return run
 
-    around = map_rows(texts.join(wanted, "key").select("key", "text", "places"), "gram long, key long, place long, stretch binary", start_stretches)
+    around = map_rows(texts.join(wanted, "key").select("key", "text", "doc_id", "places"), "gram long, key long, place long, stretch binary", start_stretches)
     together = around.repartition("gram").sortWithinPartitions("gram", "key", "place")
-    return map_rows(together, "key long, first long, last long", lambda: resolve).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return map_rows(together, "key long, first long, last long", lambda: resolve).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
 
 def covered(spans: list | None, window: int, size: int, whole: bool) -> np.ndarray:

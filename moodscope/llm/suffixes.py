@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodscope.llm import passages
-from moodscope.llm.batches import keyed_texts, map_rows, restored_id
+from moodscope.llm.batches import map_rows
 from moodscope.llm.rolling import prefix_hashes, span_hashes
 
 WINDOW = 100
@@ -159,21 +159,21 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with a smaller id, or further up in the same one.  Returns doc_id, n_bytes,
     n_removed, n_spans (removed runs) and kept (the remaining bytes), one row per
     input row.  A null text counts as empty.  Texts with a null id come last; rows
-    that share id and text are one document.  Other columns are ignored.
+    that share id and text are one document; different texts under one id, or without
+    one, are documents of their own.  Other columns are ignored.
     """
-    texts = keyed_texts(docs, id_col, text_col)
+    texts = passages.separate_texts(docs, id_col, text_col)
     reps = passages.first_copies(texts)
     spans = passages.repeated_windows(texts, reps, find_anchors, cut, resolve, F.col("n") > 1)
     marked = texts.join(reps.select(F.col("rep").alias("key"), F.lit(True).alias("original")), "key", "left").join(spans, "key", "left")
 
     def start():
         def run(rows):
-            for key, text, original, found in rows:
+            for _, text, doc_id, original, found in rows:
                 gone = passages.covered(found, WINDOW, len(text), not original)
                 runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                yield key, len(text), int(gone.sum()), runs, np.frombuffer(text, np.uint8)[~gone].tobytes() if runs else text
+                yield doc_id, len(text), int(gone.sum()), runs, np.frombuffer(text, np.uint8)[~gone].tobytes() if runs else text
 
         return run
 
-    cleaned = map_rows(marked.select("key", "text", "original", "spans"), "key long, n_bytes long, n_removed long, n_spans long, kept binary", start)
-    return cleaned.select(restored_id().alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
+    return map_rows(marked.select("key", "text", "doc_id", "original", "spans"), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", start)

@@ -1,5 +1,6 @@
 """Corpus operators against brute force on small made-up rows, odd ones included."""
 
+import hashlib
 import os
 import random
 from array import array
@@ -62,6 +63,25 @@ def test_held_passages_match_brute_force(docs):
     assert got == cover([(i, (t or "").encode().split()) for i, t in dict.fromkeys(ROWS)], 13, lambda first, i, _: first[0] < i)
 
 
+def test_texts_that_share_an_id_stay_apart(spark, scratch):
+    texts = [(3, prose(60, 900)), (3, prose(61, 60) + SHARED), (None, prose(62, 700)), (None, SHARED + prose(63, 50)), (None, BASE), (1, BASE)]
+    df = spark.createDataFrame(texts * 2, "doc_id long, text string").coalesce(1)
+    numbers = sorted(texts, key=lambda r: (order(r[0]), hashlib.sha256(r[1].encode()).hexdigest()))
+    for found, units, size, earlier in [
+        (suffixes.without_repeats(df), str.encode, 100, lambda *_: True),
+        (automata.without_held_passages(df), lambda t: t.encode().split(), 13, lambda first, i, _: first[0] < i),
+    ]:
+        want = cover([(n, units(t)) for n, (_, t) in enumerate(numbers)], size, earlier)
+        assert sorted((order(r[0]), r[1], r["n_removed"]) for r in found.collect()) == sorted((order(numbers[n][0]), length, gone) for (n, length), gone in want.items() for _ in "12")
+
+    spark.createDataFrame([(1, prose(62, 700)[:300])], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = df.selectExpr("doc_id", "text", "'en' lang", "'s' source", "length(text) n_chars")
+    for stage, gone in [(corpus_pipeline.identify, []), (corpus_pipeline.drop_near_duplicates, [(None, BASE)]), (corpus_pipeline.drop_benchmark_leaks, [texts[2]])]:
+        assert {(r["doc_id"], r["text"]) for r in stage(spark, rows, scratch).collect()} == set(texts) - set(gone)
+    left = {(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_repeated_text(spark, rows, scratch).collect()}
+    assert {texts[0], texts[1], texts[2], texts[5]} <= left and len(left) == 5
+
+
 def test_suffix_sort_orders_windows():
     data = np.frombuffer(bytes(random.Random(3).choices(b"ab", k=700)) + b"b" * 300, np.uint8)
     starts = np.arange(900)
