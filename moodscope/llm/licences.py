@@ -8,10 +8,12 @@ and a notice inside a page are found.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: License notices and short licenses, by SPDX identifier.
+#: License notices and short licenses, by SPDX identifier; full texts are in the folder licence_texts.
 KNOWN_TEXTS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License."),
@@ -27,6 +29,19 @@ KNOWN_TEXTS = [
     ("CC0-1.0", "Released under CC0 1.0."),
 ]
 
+#: Headings that some copies of a license have and others lack.
+HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "BSD License", "The BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "BSD License", "The BSD License"],
+    "Zlib": ["zlib License", "The zlib License"],
+    "Unlicense": ["The Unlicense"],
+}
+
+#: What follows this line tells how to use a license, and many copies lack it.
+LAST_LINE = "END OF TERMS AND CONDITIONS"
+
 #: Spellings that mean the same in a license, applied to lower-cased words.
 SPELLINGS = [
     ("licence", "license"), ("licences", "licenses"), ("licenced", "licensed"), ("acknowledgement", "acknowledgment"),
@@ -48,7 +63,7 @@ def canonical_lines(text: Column) -> Column:
     A line without a word is empty, or BLANK if it was blank to begin with.
     """
     marked = F.regexp_replace(F.replace(F.lower(text), F.lit(BLANK), F.lit(" ")), r"(?dm)^[ \t\r]*$", BLANK)
-    kept = F.regexp_replace(marked, r"(?dm)^[^\p{L}\p{N}\n]*(?:copyright\b|©|\(c\)).*$", " ")
+    kept = F.regexp_replace(marked, r"(?dm)^[^\p{L}\p{N}\n]*(?:(?:copyright\b|©|\(c\)).*|all rights reserved[^\p{L}\p{N}\n]*)$", " ")
     # two spaces between words, so that neighbours can both be respelled
     words = F.replace(F.regexp_replace(kept, rf"[^\p{{L}}\p{{N}}\n{BLANK}]+", "  "), F.lit("\n"), F.lit("  \n  "))
     words = F.concat(F.lit("  "), words, F.lit("  "))
@@ -61,9 +76,23 @@ def _joined(lines: Column) -> Column:
     return F.array_join(F.filter(lines, lambda line: line != ""), " ")
 
 
+def standard_texts() -> list[tuple[str, str]]:
+    """The known notices and full texts, each in the forms it is usually copied in.
+
+    A file is named by its SPDX identifier; a variant's name goes on after a plus sign.
+    """
+    full = [(f.name.removesuffix(".txt").split("+")[0], f.read_text(encoding="utf-8")) for f in files(__package__).joinpath("licence_texts").iterdir()]
+    texts = KNOWN_TEXTS + full
+    for name, text in full:
+        terms, last, _ = text.partition(LAST_LINE)
+        if last:
+            texts += [(name, terms), (name, terms + last)]
+    return texts + [(name, f"{heading}\n{text}") for name, text in texts if len(text) > 200 for heading in HEADINGS.get(name, ())]
+
+
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """licence_id and text of the known licenses; pass your own pairs to scan for others."""
-    return spark.createDataFrame(KNOWN_TEXTS if texts is None else texts, "licence_id string, text string")
+    return spark.createDataFrame(standard_texts() if texts is None else texts, "licence_id string, text string")
 
 
 def scan_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -151,6 +151,20 @@ def test_licences(spark):
     assert {(r["doc_id"], r["part"], r["licence_id"]) for r in got} == {(1, "document", "MIT"), (1, "line", "MIT"), (2, "line", "CC-BY-NC-4.0")}
 
 
+def test_full_licence_texts(spark):
+    texts = {name: text for name, text in licences.standard_texts() if len(text) > 500}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= set(texts)
+    mit = next(text for name, text in licences.KNOWN_TEXTS if name == "MIT" and len(text) > 500)
+    gpl = next(text for name, text in licences.standard_texts() if name == "GPL-3.0-only" and "How to Apply" in text)
+    bsd = next(text for name, text in licences.standard_texts() if name == "BSD-3-Clause" and "copyright holder" in text)
+    rows = [
+        (1, "MIT License\n\nCopyright (c) 2020 X\n\n" + mit.replace("conditions: ", "conditions:\n\n")), (2, gpl), (3, gpl[: gpl.index("How to Apply")].rstrip()),
+        (4, "Copyright (c) 2020, X\nAll rights reserved.\n\n" + bsd), (5, "All rights reserved by the MIT License"),
+    ]
+    got = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), licences.known_licences(spark)).where("part = 'document'").collect()
+    assert sorted((r["doc_id"], r["licence_id"]) for r in got) == [(1, "MIT"), (2, "GPL-3.0-only"), (3, "GPL-3.0-only"), (4, "BSD-3-Clause")]
+
+
 def test_scores_are_normalised(docs):
     pairs = np.random.default_rng(1).integers(0, 9, (12, 12)).astype(float)
     assert np.allclose((10.0 ** scoring.train_by_noise(pairs)).sum(axis=1), 1, atol=1e-4)
