@@ -44,8 +44,14 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Measurements, failure bits and the current policy's verdict for every document."""
-    entries = quality.apply_policy(quality.ledger(_table(spark, folder, "documents")), "v1")
+    """Measurements, failure bits and the current policy's verdict for every document.
+
+    Words of abuse are learned from the two thirds of the labels that are not held out.
+    """
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(_bucket(3) != 1).select("doc_id", "toxic")
+    insults = quality.learn_insults(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
+    entries = quality.apply_policy(quality.ledger(docs, insults=insults), "v1")
     base = F.col("failed").bitwiseAND(F.lit(quality.policy_mask("base"))) != 0
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return entries.select(*first, base.alias("base_failed"), "kept", "n_upper", "n_lines", "n_insults", "failed")

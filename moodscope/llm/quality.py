@@ -9,15 +9,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SYMBOLS = "[#*$%&|<>]"
 SPACES = "\t\n\x0b\x0c\r "
-#: Words of abuse; one is enough for a text to fail.
+#: Words of abuse for use without labelled texts.
 INSULTS = ["clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash", "vermin", "worthless"]
+#: Weight of a word of abuse: how much more often abusive texts hold it than others, as a natural logarithm.
+USUAL_WEIGHT = 7
+#: A word counts from this weight on, and in so many abusive texts at least.
+LEAST_WEIGHT, LEAST_TEXTS = 3, 3
 
 
 @dataclass(frozen=True)
@@ -37,7 +41,7 @@ RULES = [
     Rule(3, "upper_case", "2 * n_upper > word_chars and word_chars > 0"),
     Rule(4, "word_length", "n_words > 0 and (word_chars < 2 * n_words or word_chars > 15 * n_words)"),
     Rule(5, "repeated_lines", "n_lines >= 4 and 10 * n_dup_lines > 3 * n_lines"),
-    Rule(6, "insults", "n_insults > 0"),
+    Rule(6, "insults", "20 * insult_weight > n_words"),
 ]
 
 #: The rules of each policy version.
@@ -77,19 +81,29 @@ def _repeated_words(texts: DataFrame) -> DataFrame:
     return starts.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("word_hashes", "hashes", "windows", "sorted", "starts")
 
 
-def _insults(text: Column) -> Column:
-    """Whole words of abuse; the pattern runs only where plain search finds one inside the text."""
-    found = reduce(or_, [F.contains(text, F.lit(w)) for w in INSULTS])
-    return F.when(found, F.regexp_count(text, F.lit(r"\b(?:" + "|".join(INSULTS) + r")\b"))).otherwise(F.lit(0))
+def _letter_runs(text: Column) -> Column:
+    return F.split(F.lower(text), r"[^\p{L}\p{M}]+")
 
 
-def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def learn_insults(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> dict[str, int]:
+    """Weights of the words that set abusive texts (label 1) apart from others (label 0)."""
+    texts = labelled.select((labelled[label_col] == 1).alias("bad"), labelled[text_col].alias("text")).where("bad is not null")
+    n_bad, n_good = texts.agg(F.count_if("bad"), F.count_if(~F.col("bad"))).first()
+    words = texts.select("bad", F.explode(F.array_distinct(_letter_runs(F.col("text")))).alias("word")).where("word <> ''")
+    counts = words.groupBy("word").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).where(F.col("bad") >= LEAST_TEXTS)
+    weight = F.ln((F.col("bad") + 0.5) / (n_bad + 1)) - F.ln((F.col("good") + 0.5) / (n_good + 1))
+    return {r["word"]: r["weight"] for r in counts.select("word", F.round(weight).cast("int").alias("weight")).where(F.col("weight") >= LEAST_WEIGHT).collect()}
+
+
+def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", insults: dict[str, int] | None = None) -> DataFrame:
     """Measurements and failure bits of every text, one row per input row.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    n_upper, n_lines, n_insults and failed (bit i: rule i fails).  A null text
-    has no words.  Other columns are ignored.
+    n_upper, n_lines, n_insults, insult_weight and failed (bit i: rule i fails).  A
+    null text has no words.  insults are words of abuse and their weights, as from
+    learn_insults.  Other columns are ignored.
     """
+    weights = insults or dict.fromkeys(INSULTS, USUAL_WEIGHT)
     texts = docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
     split = texts.select(
         "doc_id", "text",
@@ -105,8 +119,14 @@ def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         "n_repeat_words",
         F.length(F.regexp_replace("text", r"[^\p{Lu}]+", "")).cast("long").alias("n_upper"),
         F.size("lines").cast("long").alias("n_lines"),
-        _insults(F.lower("text")).cast("long").alias("n_insults"),
+        F.filter(_letter_runs(F.col("text")), lambda w: w.isin(list(weights))).alias("insults"),
     )
+
+    def weighing(k: int) -> Column:
+        return F.size(F.filter("insults", lambda w: w.isin([x for x in weights if weights[x] == k]))) * k
+
+    by_weight = [weighing(k) for k in sorted(set(weights.values()))]
+    measured = measured.withColumns({"n_insults": F.size("insults").cast("long"), "insult_weight": reduce(add, by_weight).cast("long")}).drop("insults")
     bits = [F.when(F.expr(r.fails), F.lit(1 << r.bit)).otherwise(F.lit(0)) for r in RULES]
     return measured.withColumn("failed", reduce(Column.bitwiseOR, bits).cast("long"))
 

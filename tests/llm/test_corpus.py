@@ -151,6 +151,19 @@ def test_licences(spark):
     assert {(r["doc_id"], r["part"], r["licence_id"]) for r in got} == {(1, "document", "MIT"), (1, "line", "MIT"), (2, "line", "CC-BY-NC-4.0")}
 
 
+def test_insults_are_learned_and_weighed(spark):
+    # made-up words of abuse in a made-up language
+    rows = [(i, prose(i, 60) + (" Zorgli, brakko!" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(100, 260)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    insults = quality.learn_insults(labelled.where("doc_id < 220"))
+    assert set(insults) == {"zorgli", "brakko"}
+    long = spark.createDataFrame([(1, prose(8, 900) + " brakko"), (2, prose(9, 900) + " trash")], "doc_id long, text string")
+    failed = F.col("failed").bitwiseAND(64) != 0
+    got = quality.ledger(labelled.where("doc_id >= 220").select("doc_id", "text").union(long), insults=insults).where(failed).collect()
+    assert {r["doc_id"] for r in got} == set(range(220, 260, 4))
+    assert quality.ledger(long).where(failed).count() == 0
+
+
 def test_full_licence_texts(spark):
     texts = {name: text for name, text in licences.standard_texts() if len(text) > 500}
     assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= set(texts)
