@@ -30,8 +30,8 @@ SIMILAR_PERCENT = 75
 BANDS, ROWS = 32, 4
 UNIVERSE_BITS = 20
 SEED = 5
-#: Share of equal coordinates below which a pair can't be a link: four standard errors under it.
-LEAST_AGREEMENT = 0.6
+#: Share of equal coordinates below which a pair isn't compared in full: it misses fewer links than the bands do.
+LEAST_AGREEMENT = 0.55
 #: Members of a bucket compared in one task.
 BLOCK = 4096
 

@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small made-up rows, odd ones included."""
 
 import hashlib
+import math
 import os
 import random
 from array import array
@@ -106,6 +107,12 @@ def test_near_duplicates_match_brute_force(docs):
     assert [(r["component_id"], r["kept"]) for r in rows if r["doc_id"] is None] == [(1, False)]
 
 
+def test_signatures_miss_fewer_links_than_bands():
+    n, similar = neardup.BANDS * neardup.ROWS, neardup.SIMILAR_PERCENT / 100
+    missed = sum(math.comb(n, k) * similar**k * (1 - similar) ** (n - k) for k in range(n) if k / n < neardup.LEAST_AGREEMENT)
+    assert missed < (1 - similar**neardup.ROWS) ** neardup.BANDS
+
+
 def test_bpe_equals_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     own, other = bpe.BytePairEncoder(jobs.tokenizer_spec(path)), Tokenizer.from_file(path)
