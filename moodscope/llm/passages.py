@@ -8,7 +8,7 @@ are brought together by anchor and compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -45,9 +45,14 @@ def anchors(grams: np.ndarray, per_window: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(found), np.concatenate(packed)
 
 
-def separate_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Columns key (one for each different text under an id), text and doc_id."""
-    texts = numbered(docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")))
+def separate_texts(docs: DataFrame, id_col: str, text_col: str, others: Sequence[str] = ()) -> DataFrame:
+    """Columns key (one for each different text under an id), text and doc_id.
+
+    With others, doc_id is a struct of the id and those columns, by position.
+    """
+    texts = numbered(docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"), *[docs[c].alias(f"_{i}") for i, c in enumerate(others)]))
+    if others:
+        texts = texts.withColumn("doc_id", F.struct("doc_id", *[f"_{i}" for i in range(len(others))]))
     return keyed_texts(texts, "_number", "text", "doc_id")
 
 

@@ -8,7 +8,7 @@ Suffixes that the hashes call equal are verified byte by byte.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -152,7 +152,7 @@ def resolve(rows: Iterator[tuple]) -> Iterable[tuple]:
         yield from _repeats(ready())
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", others: Sequence[str] = ()) -> DataFrame:
     """Every text without the bytes that repeat earlier ones.
 
     A byte goes if a 100-byte string over it also starts earlier: in a document
@@ -160,9 +160,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     n_removed, n_spans (removed runs) and kept (the remaining bytes), one row per
     input row.  A null text counts as empty.  Texts with a null id come last; rows
     that share id and text are one document; different texts under one id, or without
-    one, are documents of their own.  Other columns are ignored.
+    one, are documents of their own.  Columns named in others come along in a struct of
+    that name, so that nobody has to join them again; the rest are ignored.
     """
-    texts = passages.separate_texts(docs, id_col, text_col)
+    texts = passages.separate_texts(docs, id_col, text_col, others)
     reps = passages.first_copies(texts)
     spans = passages.repeated_windows(texts, reps, find_anchors, cut, resolve, F.col("n") > 1)
     marked = texts.join(reps.select(F.col("rep").alias("key"), F.lit(True).alias("original")), "key", "left").join(spans, "key", "left")
@@ -176,4 +177,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
         return run
 
-    return map_rows(marked.select("key", "text", "doc_id", "original", "spans"), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", start)
+    counted = "n_bytes long, n_removed long, n_spans long, kept binary"
+    found = map_rows(marked.select("key", "text", "doc_id", "original", "spans"), f"own {texts.schema['doc_id'].dataType.simpleString()}, {counted}", start)
+    if not others:
+        return found.withColumnRenamed("own", "doc_id")
+    along = F.struct(*[F.col(f"own._{i}").alias(c) for i, c in enumerate(others)])
+    return found.select("own.doc_id", "n_bytes", "n_removed", "n_spans", "kept", along.alias("others"))
