@@ -49,12 +49,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts text that repeats earlier text; a document with nothing left goes."""
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
     # a cut may leave part of a character behind, which goes too
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    each = numbered(docs)
-    cut = without_repeats(each, "_number").groupBy(F.col("doc_id").alias("_id")).agg(F.min(text).alias("_text")).where("_text <> ''")
-    joined = each.join(cut, _same(each, cut)).withColumn("text", F.col("_text"))
-    return joined.withColumn("n_chars", F.length("_text").cast("long")).select(docs.columns)
+    cut = without_repeats(docs, others=others).select(text.alias("text"), *[F.col("others")[c].alias(c) for c in others])
+    return cut.where("text <> ''").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,11 +79,24 @@ STAGES = [
 ]
 
 
+def _forget(spark: SparkSession, folder: str) -> None:
+    """Deletes a stage's copy of the corpus once the next stage is written."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's documents, each written to the shared folder and read again."""
+    """All stages over the folder's documents, each written to the shared folder and read again.
+
+    Only the last stage's table stays.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    before = None
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        written = f"{folder}/{name}"
+        stage(spark, docs, sf_dir).write.parquet(written)
+        if before:
+            _forget(spark, before)
+        docs, before = spark.read.parquet(written), written
     return docs
