@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodscope.llm import automata, bpe, decontamination, language, licences, neardup, quality, scoring, suffixes
+from moodscope.llm import automata, bpe, codes, decontamination, divergence, language, licences, neardup, quality, scoring, suffixes, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +85,20 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     model, counts = scoring.learn(docs.where(_bucket(7) != 2))
     scored = scoring.score_texts(docs, model, counts)
     return scored.select("doc_id", (_bucket(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A short code for every vector of the embeddings, and what it loses."""
+    return codes.compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is abusive; one bucket in five is held out of learning."""
+    labels = _table(spark, folder, "labels").where(_bucket(5) != 0)
+    scored = toxicity.score_toxicity(_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", (_bucket(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
