@@ -21,10 +21,9 @@ INDEX_END = "2013-06-04"
 # Term start used for week numbers (week 1 starts here).
 TERM_START = "2013-03-25"
 
-# Salt used when none is given through an argument or the
-# ``spark.moodscope.salt`` setting.  Deployments should always set their own.
-DEFAULT_SALT = "moodscope"
+# Where the secret pseudonym salt is looked for when a job isn't given one.
 SALT_CONF = "spark.moodscope.salt"
+SALT_VARIABLE = "MOODSCOPE_SALT"
 
 # Activity classifier codes.
 ACTIVITY_STATIONARY = 0
@@ -70,15 +69,6 @@ KNOWN_EVENTS = (
     ("2013-05-20", "violence", "negative"),
 )
 
-# Academic and public periods flagged in the panel: (name, first day, last day).
-PERIODS = (
-    ("midterm", "2013-04-24", "2013-04-29"),
-    ("preexam_break", "2013-05-27", "2013-05-29"),
-    ("finals", "2013-05-30", "2013-06-03"),
-    ("memorial_day", "2013-05-27", "2013-05-27"),
-    ("boston_bombing", "2013-04-15", "2013-04-19"),
-)
-
 # Panel column for each period flag.
 PERIOD_COLUMNS = {
     "midterm": "is_midterm_period",

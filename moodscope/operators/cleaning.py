@@ -94,15 +94,3 @@ def distance_from_anchor(
     """Add ``km_from_campus`` (haversine from the anchor) and drop the coordinates."""
     km = haversine_km(F.lit(lat), F.lit(lon), F.col(lat_col), F.col(lon_col), C.EARTH_RADIUS_KM)
     return df.withColumn("km_from_campus", km).drop(lat_col, lon_col)
-
-
-def unpivot_deadlines(wide: DataFrame, id_col: str = "uid") -> DataFrame:
-    """Turn a wide deadline file (one column per ISO date) into ``(uid, day, deadlines)``.
-
-    ``DataFrame.unpivot`` keeps blank cells as null counts, unlike SQL UNPIVOT.
-    """
-    date_cols = [c for c in wide.columns if c != id_col]
-    long = wide.select(id_col, *[F.col(f"`{c}`").cast("int").alias(c) for c in date_cols]).unpivot(
-        [id_col], date_cols, "day_text", "deadlines"
-    )
-    return long.select(id_col, F.to_date("day_text").alias("day"), "deadlines")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +17,15 @@ def weather_request_keys(location: DataFrame) -> DataFrame:
     return location.select(*WEATHER_KEY).distinct()
 
 
-def latest_response_per_key(responses: DataFrame) -> DataFrame:
-    """One stored response per request key: the one with the highest ``request_id``."""
-    best = responses.groupBy(*WEATHER_KEY).agg(F.max_by(F.struct("request_id", "status", "body"), F.col("request_id")).alias("r"))
-    return best.select(*WEATHER_KEY, "r.request_id", "r.status", "r.body")
+def latest_weather(responses: DataFrame) -> DataFrame:
+    """The measures of each request key, from its response with the highest ``request_id``.
+
+    Bodies are parsed before the shuffle, which then moves seven numbers a response
+    instead of its text.
+    """
+    parsed = parse_weather_responses(responses, keep=("request_id",))
+    latest = parsed.groupBy(*WEATHER_KEY).agg(F.max_by(F.struct(*MEASURE_NAMES), "request_id").alias("latest"))
+    return latest.select(*WEATHER_KEY, "latest.*")
 
 
 def attach_weather(location: DataFrame, responses: DataFrame, salt: str) -> DataFrame:
@@ -32,7 +35,7 @@ def attach_weather(location: DataFrame, responses: DataFrame, salt: str) -> Data
     ``has_response`` tells a failed lookup (response but null measures) from
     a missing one.
     """
-    weather = parse_weather_responses(latest_response_per_key(responses)).withColumn("has_response", F.lit(True))
+    weather = latest_weather(responses).withColumn("has_response", F.lit(True))
     j = location.select("uid", *WEATHER_KEY).join(weather, WEATHER_KEY, "left")
     return j.select(
         pseudonym("uid", salt).alias("hashed_uid"),
@@ -51,15 +54,18 @@ def calendar_features(df: DataFrame, term_start=C.TERM_START, date_col: str = "d
     )
 
 
-def period_flags(df: DataFrame, periods: Sequence[tuple[str, str, str]] = C.PERIODS, date_col: str = "date",
-                 columns: dict[str, str] | None = None) -> DataFrame:
-    """Add one 0/1 flag per ``(name, first, last)`` period; the column is ``columns[name]``."""
+def period_flags(df: DataFrame, periods: DataFrame, date_col: str = "date", columns: dict[str, str] | None = None) -> DataFrame:
+    """Add a 0/1 column for each period in ``columns``: whether the day lies in it.
+
+    ``periods`` holds period, first_day and last_day, both days included.  Its
+    ranges are spread over their days, so days are joined by equality.  A period
+    may have several ranges; one without bounds, or missing, covers no day.
+    """
     columns = columns or C.PERIOD_COLUMNS
-    d = F.col(date_col)
-    for name, first, last in periods:
-        col = columns.get(name, f"is_{name}")
-        df = df.withColumn(col, d.between(F.lit(C.to_date(first)), F.lit(C.to_date(last))).cast("int"))
-    return df
+    days = periods.where(F.col("first_day") <= F.col("last_day")).select("period", F.explode(F.sequence("first_day", "last_day")).alias("_day"))
+    flags = days.groupBy("_day").agg(*[F.max((F.col("period") == name).cast("int")).alias(f"_{name}") for name in columns])
+    joined = df.join(flags, df[date_col] == flags["_day"], "left")
+    return joined.withColumns({col: F.coalesce(f"_{name}", F.lit(0)) for name, col in columns.items()}).drop("_day", *[f"_{name}" for name in columns])
 
 
 def site_weather_daily(spark: SparkSession, site: DataFrame, start=C.STUDY_START, end=C.STUDY_END, rain_mm: float = C.RAIN_MM) -> DataFrame:

@@ -144,19 +144,22 @@ def daily_news_raw(
     alike = event_mood(salient, goldstein_weight).groupBy("date", "NumMentions").agg(
         F.count("*").alias("n"), F.count("GlobalEventID").alias("n_ids"), F.sum("event_mood").alias("mood"), F.sum("AvgTone").alias("tone"),
         F.sum("GoldsteinScale").alias("goldstein"), F.sum("NumSources").alias("sources"),
-        F.max_by("event_description", order).alias("described"), F.max(order).alias("order"))
+        F.max_by(F.struct("Actor1Name", "Actor2Name", "event_type"), order).alias("described"), F.max(order).alias("order"))
     median = F.expr("percentile(NumMentions, 0.5D, n)").over(Window.partitionBy("date"))
     boosted = F.when(F.col("NumMentions") > F.lit(float(threshold)) * median, F.lit(float(boost))).otherwise(F.lit(1.0))
     w, n = F.col("w"), F.sum("n")
-    return alike.withColumn("w", F.col("NumMentions").cast("double") * boosted).groupBy("date").agg(
+    daily = alike.withColumn("w", F.col("NumMentions").cast("double") * boosted).groupBy("date").agg(
         (F.sum("tone") / n).alias("gdelt_avg_tone"),
         (F.sum("goldstein") / n).alias("gdelt_avg_goldstein"),
         F.sum(F.col("NumMentions") * F.col("n")).cast("bigint").alias("gdelt_total_mentions"),
         F.sum("sources").cast("bigint").alias("gdelt_total_sources"),
         F.sum("n_ids").cast("bigint").alias("gdelt_salient_events"),
-        F.max_by("described", F.struct(w, "order")).alias("gdelt_dominant_event"),
+        F.max_by("described", F.struct(w, "order")).alias("dominant"),
         F.coalesce(F.try_divide(F.sum(F.col("mood") * w), F.sum(w * F.col("n"))), F.lit(0.0)).alias("gdelt_mood_raw"),
     )
+    # only the events that dominate a day are put into words
+    described = describe_events(daily.select("*", "dominant.*"))
+    return described.withColumnRenamed("event_description", "gdelt_dominant_event").drop("dominant", "Actor1Name", "Actor2Name", "event_type")
 
 
 def score_news(daily: DataFrame, clip: float = C.ZSCORE_CLIP) -> DataFrame:

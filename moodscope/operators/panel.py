@@ -92,7 +92,7 @@ def analysis_panel(
     intervals: DataFrame,
     baseline: DataFrame,
     site_weather: DataFrame,
-    periods=C.PERIODS,
+    periods: DataFrame,
     term_start=C.TERM_START,
 ) -> DataFrame:
     """The 23-column panel: mood-report participant-days joined to behaviour and context.
@@ -104,7 +104,7 @@ def analysis_panel(
     mood, stress and sleep answers of one pass over the self-reports; the
     panel keeps the participant-days with a mood answer.  Survey and site
     weather tables are one row per participant or per day and join by
-    broadcast when small.
+    broadcast when small; so do the days of ``periods``.
     """
     wide = side_by_side(
         [
@@ -119,6 +119,19 @@ def analysis_panel(
     return out.select(*PANEL_COLUMNS)
 
 
+def by_period(days: DataFrame, periods: DataFrame, start, end) -> DataFrame:
+    """Rows and mean inside and outside each period, from daily counts ``n`` and sums ``total``.
+
+    Every period is spread over the days of the window, each marked as inside or
+    not, and meets the day-level table by date.
+    """
+    inside = F.coalesce(F.col("date").between(F.col("first_day"), F.col("last_day")), F.lit(False)).cast("int")
+    window = F.sequence(F.lit(C.to_date(start)), F.lit(C.to_date(end)))
+    marked = periods.withColumn("date", F.explode(window)).select("period", "date", inside.alias("inside"))
+    return marked.join(days, "date").groupBy("period", "inside").agg(
+        F.sum("n").alias("n_participant_days"), (F.sum("total") / F.sum("n")).alias("mean_affect"))
+
+
 # Phone signals and 0/1 context columns of the panel compared by signal_mood_by_context.
 CONTEXT_SIGNALS = ("frac_stationary", "phonelock_hours", "conversation_hours")
 CONTEXT_FLAGS = ("is_weekend", "is_rainy", "is_midterm_period", "is_finals_period")

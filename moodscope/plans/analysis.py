@@ -41,6 +41,7 @@ def build_panel(spark: SparkSession, base_dir: str, salt: str | None = None) ->
         ),
         baseline=P.survey_baseline(t.phq9_surveys, roster, s),
         site_weather=X.site_weather_daily(spark, t.site_weather),
+        periods=t.period_bounds,
     )
 
 
@@ -90,20 +91,10 @@ def affect_by_weekpart(spark: SparkSession, base_dir: str, salt: str | None = No
     )
 
 
-def affect_by_period(spark: SparkSession, base_dir: str, salt: str | None = None, periods=C.PERIODS) -> DataFrame:
-    """Mean daily affect inside each period against the rest of the term.
-
-    Each participant-day is expanded to one row per period with its inside
-    flag (an ``explode``, no join), then grouped.
-    """
-    a = _affect(spark, base_dir, salt)
-    d = F.col("date")
-    tags = F.array(*[
-        F.struct(F.lit(name).alias("period"), d.between(F.lit(C.to_date(s)), F.lit(C.to_date(e))).cast("int").alias("inside"))
-        for name, s, e in periods
-    ])
-    x = a.select(F.explode(tags).alias("t"), "pam_score_mean").select("t.period", "t.inside", "pam_score_mean")
-    return x.groupBy("period", "inside").agg(F.count("*").alias("n_participant_days"), F.avg("pam_score_mean").alias("mean_affect"))
+def affect_by_period(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Mean daily affect inside each period of the period table against the rest of the term."""
+    days = _affect(spark, base_dir, salt).groupBy("date").agg(F.count("*").alias("n"), F.sum("pam_score_mean").alias("total"))
+    return P.by_period(days, tables(spark, base_dir).period_bounds, C.STUDY_START, C.STUDY_END)
 
 
 def affect_on_deadline_days(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +15,14 @@ from moodscope.sources.tables import Tables
 
 
 def resolve_salt(spark: SparkSession, salt: str | None = None) -> str:
-    """The pseudonym salt: the argument, else ``spark.moodscope.salt``, else the package default."""
-    if salt:
-        return salt
-    return spark.conf.get(C.SALT_CONF, None) or C.DEFAULT_SALT
+    """The pseudonym salt: the argument, else ``spark.moodscope.salt``, else ``MOODSCOPE_SALT``.
+
+    There is no default: with a salt that others know, pseudonyms can be turned back.
+    """
+    found = salt or spark.conf.get(C.SALT_CONF, None) or os.environ.get(C.SALT_VARIABLE)
+    if not found:
+        raise ValueError(f"no pseudonym salt: pass salt=, or set {C.SALT_CONF} or the environment variable {C.SALT_VARIABLE}")
+    return found
 
 
 def tables(spark: SparkSession, base_dir: str) -> Tables:
@@ -25,7 +31,7 @@ def tables(spark: SparkSession, base_dir: str) -> Tables:
 
 # Bumped whenever the layout of written tables or stream state changes, so a
 # new release never resumes from state written by an incompatible one.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def output_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
@@ -36,6 +42,23 @@ def output_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
     return workspace(spark, f"study-{tag}-layout{LAYOUT_VERSION}", *parts)
 
 
+def new_output(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """A fresh folder for one run's output of a job table.
+
+    Runs never write over each other, so results of an earlier one stay readable.
+    Names sort by time; :func:`current_output` finds the latest that is complete.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return output_path(spark, base_dir, *parts, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def current_output(spark: SparkSession, base_dir: str, *parts: str) -> str | None:
+    """The folder of the latest complete run's output of a job table, or None."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(output_path(spark, base_dir, *parts, "run-*", "_SUCCESS"))
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    return max((f.getPath().getParent().toString() for f in found), default=None)
+
+
 def write_output(spark: SparkSession, base_dir: str, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Overwrite the job table ``name`` and return a scan of it."""
-    return write_table(df, output_path(spark, base_dir, name), partition_by)
+    """Write this run's output of the job table ``name`` and return a scan of it."""
+    return write_table(df, new_output(spark, base_dir, name), partition_by)

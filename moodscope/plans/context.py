@@ -57,7 +57,7 @@ def mobility_by_weather(spark: SparkSession, base_dir: str, salt: str | None = N
     """Mean distance from campus and fix count on wet against dry participant-days."""
     t = tables(spark, base_dir)
     loc = _location(spark, base_dir)
-    weather = parse_weather_responses(X.latest_response_per_key(t.weather_responses))
+    weather = X.latest_weather(t.weather_responses)
     j = loc.join(weather, WEATHER_KEY, "left")
     km = haversine_km(F.lit(C.ANCHOR_LAT), F.lit(C.ANCHOR_LON), F.col("latitude"), F.col("longitude"), C.EARTH_RADIUS_KM)
     p = F.col("precipitation_sum")

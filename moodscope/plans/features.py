@@ -16,7 +16,7 @@ from moodscope.operators.cleaning import restrict_to_roster
 from moodscope.operators.panel import side_by_side
 from moodscope.operators.rest import nightly_sleep
 from moodscope.operators.rhythm import term_week
-from moodscope.plans.common import output_path, resolve_salt, tables, write_output
+from moodscope.plans.common import new_output, resolve_salt, tables, write_output
 from moodscope.sources.files import csv_round_trip
 from moodscope.sources.store import write_tables
 
@@ -122,12 +122,12 @@ def write_feature_tables(spark: SparkSession, base_dir: str, built: dict[str, Da
     """
     t, s = tables(spark, base_dir), resolve_salt(spark, salt)
     intervals = S.daily_interval_families(t.interval_logs, t.participants, s, {"dark": "dark_hours", "conversation": "conversation_hours"})
-    direct = {n: (df, output_path(spark, base_dir, "features", n)) for n, df in built.items() if n not in ("dark", "conversation")}
-    direct["_intervals"] = (intervals, output_path(spark, base_dir, "staging", "interval_hours"))
+    direct = {n: (df, new_output(spark, base_dir, "features", n)) for n, df in built.items() if n not in ("dark", "conversation")}
+    direct["_intervals"] = (intervals, new_output(spark, base_dir, "staging", "interval_hours"))
     written = write_tables(direct)
     staged = written.pop("_intervals")
     cut = {
-        name: (staged.where(F.col(col).isNotNull()).select("hashed_uid", "date", col), output_path(spark, base_dir, "features", name))
+        name: (staged.where(F.col(col).isNotNull()).select("hashed_uid", "date", col), new_output(spark, base_dir, "features", name))
         for name, col in (("dark", "dark_hours"), ("conversation", "conversation_hours"))
     }
     written.update(write_tables(cut))
@@ -135,7 +135,7 @@ def write_feature_tables(spark: SparkSession, base_dir: str, built: dict[str, Da
 
 
 def participant_feature_build(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
-    """Build and overwrite the six feature tables; one summary row per table.
+    """Build and write the six feature tables; one summary row per table.
 
     ``n_participants`` counts distinct non-null pseudonyms; ``n_deadline_days``
     sums ``has_deadline`` for the deadline table only.
@@ -163,7 +163,7 @@ def feature_csv_roundtrip(spark: SparkSession, base_dir: str, salt: str | None =
     out = None
     for name in FEATURE_TABLES:
         source = sources[name]
-        row = csv_round_trip(spark, name, source, output_path(spark, base_dir, "csv", name))
+        row = csv_round_trip(spark, name, source, new_output(spark, base_dir, "csv", name))
         out = row if out is None else out.unionByName(row)
     return out
 

@@ -9,7 +9,7 @@ from moodscope import config as C
 from moodscope.operators import audits as A
 from moodscope.operators import news as N
 from moodscope.operators import signals as G
-from moodscope.plans.common import output_path, tables, write_output
+from moodscope.plans.common import new_output, tables, write_output
 from moodscope.functions import whole_or_zero
 from moodscope.sources.files import csv_round_trip, unpack_event_archives
 
@@ -127,6 +127,6 @@ def news_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def index_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the index and top events as headed CSV folders and check the read-back."""
     index, top = write_index(spark, base_dir)
-    a = csv_round_trip(spark, "mood_index", index, output_path(spark, base_dir, "csv", "mood_index"))
-    b = csv_round_trip(spark, "top_events", top, output_path(spark, base_dir, "csv", "top_events"))
+    a = csv_round_trip(spark, "mood_index", index, new_output(spark, base_dir, "csv", "mood_index"))
+    b = csv_round_trip(spark, "top_events", top, new_output(spark, base_dir, "csv", "top_events"))
     return a.unionByName(b)

@@ -3,14 +3,15 @@
 Each constant is a complete query over the study tables registered as views
 under their own names; the test suite runs it in DuckDB and compares the
 result with the Spark job.  Shared steps are written once as CTE fragments.
-The SQL uses the package's default salt, study window and parameters.
+The SQL uses the salt below and the package's study window and parameters.
 """
 
 from __future__ import annotations
 
 from moodscope import config as C
 
-SALT = C.DEFAULT_SALT
+# Fit for comparing results only, as everyone knows it.
+SALT = "moodscope"
 NUM_RE = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 DEC_RE = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)"
 
@@ -540,7 +541,8 @@ FROM survey WHERE pre IS NOT NULL OR post IS NOT NULL"""
 
 def _period_flags(date: str) -> str:
     return ", ".join(
-        f"CASE WHEN {date} BETWEEN DATE '{s}' AND DATE '{e}' THEN 1 ELSE 0 END AS {C.PERIOD_COLUMNS[name]}" for name, s, e in C.PERIODS
+        f"CASE WHEN EXISTS (SELECT 1 FROM period_bounds WHERE period = '{name}' AND {date} BETWEEN first_day AND last_day) THEN 1 ELSE 0 END AS {col}"
+        for name, col in C.PERIOD_COLUMNS.items()
     )
 
 
@@ -584,12 +586,10 @@ SELECT CASE WHEN dayofweek(date) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend, coun
   avg(pam_score_mean) AS mean_affect, CAST(sum(pam_n_responses) AS BIGINT) AS n_responses
 FROM daily_affect GROUP BY 1"""
 
-_PERIOD_ROWS = " UNION ALL ".join(f"SELECT '{n}' AS period, DATE '{s}' AS first_day, DATE '{e}' AS last_day" for n, s, e in C.PERIODS)
-
-AFFECT_BY_PERIOD_SQL = f"""WITH {AFFECT_CTE}, periods AS ({_PERIOD_ROWS})
+AFFECT_BY_PERIOD_SQL = f"""WITH {AFFECT_CTE}
 SELECT p.period, CASE WHEN a.date BETWEEN p.first_day AND p.last_day THEN 1 ELSE 0 END AS inside,
   count(*) AS n_participant_days, avg(a.pam_score_mean) AS mean_affect
-FROM daily_affect a CROSS JOIN periods p GROUP BY 1, 2"""
+FROM daily_affect a CROSS JOIN period_bounds p GROUP BY 1, 2"""
 
 AFFECT_ON_DEADLINE_DAYS_SQL = f"""WITH {AFFECT_CTE}, {DEADLINES_CTE}
 SELECT d.has_deadline, count(*) AS n_participant_days, avg(a.pam_score_mean) AS mean_affect

@@ -1,10 +1,4 @@
-"""Raw study files and CSV exports.
-
-Phone exports come as one file per participant (``PAM_<uid>.json``,
-``activity_<uid>.csv``, ...); the participant ID is taken from each file's
-name through the ``_metadata`` column, so one distributed scan reads all
-participants.  Daily news archives come as zipped tab-separated files.
-"""
+"""Daily news archives, which come as zipped tab-separated files, and CSV exports."""
 
 from __future__ import annotations
 
@@ -12,7 +6,7 @@ import io
 import itertools
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,51 +16,6 @@ from pyspark.sql import types as T
 from moodscope.sources.tables import ARCHIVE_COLUMNS
 
 
-def _uid_from_file(prefix: str):
-    return F.regexp_extract(F.col("_metadata.file_name"), rf"^{prefix}_(.+)\.[A-Za-z]+$", 1)
-
-
-def read_participant_json(spark: SparkSession, path_glob: str, schema: str | T.StructType, prefix: str = "PAM") -> DataFrame:
-    """Read ``<prefix>_<uid>.json`` files, each one JSON array of answers.
-
-    Keys absent from an answer read as null; ``uid`` comes from the file name.
-    """
-    df = spark.read.schema(schema).option("multiLine", True).json(path_glob)
-    return df.select(_uid_from_file(prefix).alias("uid"), *df.columns)
-
-
-def read_sensor_csv(spark: SparkSession, path_glob: str, names: Sequence[str], prefix: str) -> DataFrame:
-    """Read ``<prefix>_<uid>.csv`` files, skipping the header and naming columns by position.
-
-    Every field is read as text, so junk values survive to the numeric
-    coercion step instead of failing the scan.
-    """
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    df = spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(path_glob)
-    return df.select(_uid_from_file(prefix).alias("uid"), *names)
-
-
-def read_header_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
-    """Read CSV files whose columns are named by their header.
-
-    With a schema, ``enforceSchema=False`` makes Spark check each file's
-    header against it, so reordered columns fail loudly instead of being
-    silently swapped.
-    """
-    r = spark.read.option("header", True)
-    if schema is not None:
-        r = r.schema(schema).option("enforceSchema", False)
-    return r.csv(path)
-
-
-def union_parts(spark: SparkSession, parts: Iterable[DataFrame], schema: T.StructType) -> DataFrame:
-    """Stack separately delivered parts by column name, keeping duplicates; no parts gives an empty table."""
-    out = spark.createDataFrame([], schema)
-    for p in parts:
-        out = out.unionByName(p.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
-    return out
-
-
 _ARCHIVE_SCHEMA = T.StructType(
     [T.StructField("path", T.StringType()), T.StructField("file_date", T.DateType()), T.StructField("loaded", T.IntegerType())]
     + [T.StructField(c, T.StringType()) for c in ARCHIVE_COLUMNS]

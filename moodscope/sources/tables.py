@@ -22,6 +22,7 @@ TABLE_NAMES = (
     "news_events",
     "search_interest",
     "site_weather",
+    "period_bounds",
 )
 
 
@@ -61,6 +62,7 @@ SCHEMAS = {
     "news_events": ", ".join(f"`{c}` string" for c in ARCHIVE_COLUMNS) + ", file_date date",
     "search_interest": "batch int, date date, keyword string, interest int, is_partial boolean",
     "site_weather": "date date, temp_c double, precip_mm double",
+    "period_bounds": "period string, first_day date, last_day date",
 }
 
 

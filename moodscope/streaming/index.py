@@ -46,8 +46,10 @@ def run_index_stream(
     search = G.search_mood(G.merge_search_batches(interest))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("file_date").parquet(f"{lines_path}/batch_id={batch_id}")
-        touched = [r["file_date"] for r in batch.select("file_date").distinct().collect()]
+        stored = f"{lines_path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").partitionBy("file_date").parquet(stored)
+        # the stored lines are kept by day, so their days are known without reading the batch again
+        touched = [r["file_date"] for r in spark.read.schema(batch.schema).parquet(stored).select("file_date").distinct().collect()]
         touched = [d for d in touched if d is not None and s <= d <= e]
         if touched:
             lines = spark.read.parquet(lines_path).where(F.col("file_date").isin(touched)).select(*columns)

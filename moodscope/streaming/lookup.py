@@ -45,8 +45,5 @@ def merge_weather_responses(spark: SparkSession, path: str, responses: DataFrame
 
 
 def weather_lookup_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the stored weather responses into the lookup table (twice: a rerun changes nothing)."""
-    path = output_path(spark, base_dir, "weather_lookup")
-    responses = tables(spark, base_dir).weather_responses
-    merge_weather_responses(spark, path, responses)
-    return merge_weather_responses(spark, path, responses)
+    """Merge the stored weather responses into the lookup table; a rerun changes nothing."""
+    return merge_weather_responses(spark, output_path(spark, base_dir, "weather_lookup"), tables(spark, base_dir).weather_responses)

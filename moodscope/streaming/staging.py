@@ -1,24 +1,17 @@
-"""Per-day staging of news archives with resumable commits.
-
-Each archive day is written as its own partition folder of the staging table
-(``date=<day>``, overwritten as a whole, so rerunning a day replaces only that
-day) and then recorded in a commit log.  A run that stops at any point
-resumes with the days missing from the log; a day written but not yet logged
-is simply rewritten.  Readers see committed days only.
-
-Days are independent, so several are staged at once: each day is its own
-Spark job writing its own folder (no shared temporary folder between jobs),
-and appends to the commit log are serialised.  Each day's job reads only
-that day's archive rows, which prunes to the day's files when the raw
-archive is stored by day, as it is delivered.
+"""Staging of news archives by day, with commits that name the valid lines.
+
+A run writes all pending archive days in one pass over the archive, into a folder
+of its own (``run=<id>/date=<day>``).  Only then does the commit log name that run
+for each of its days.  A run that stops before leaves everything as it was: the
+next one stages the same days again, and a committed day that was being replaced
+stays readable.  Readers see each day's lines of its last committed run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import threading
+import uuid
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,21 +21,18 @@ from moodscope.operators.news import stage_events
 from moodscope.plans.common import output_path, tables
 from moodscope.sources.store import table_exists
 
+COMMIT_SCHEMA = "date date, run string, committed_at timestamp_ntz"
 
-def committed_days(spark: SparkSession, log_path: str) -> set[dt.date]:
-    if not table_exists(spark, log_path):
-        return set()
-    return {r["date"] for r in spark.read.parquet(log_path).select("date").distinct().collect()}
 
+def commits(spark: SparkSession, log_path: str) -> DataFrame:
+    """date and run of every committed day; the last commit of a day counts."""
+    log = spark.read.schema(COMMIT_SCHEMA).parquet(log_path) if table_exists(spark, log_path) else spark.createDataFrame([], COMMIT_SCHEMA)
+    return log.groupBy("date").agg(F.max_by("run", F.struct("committed_at", "run")).alias("run"))
 
-def stage_day(staged: DataFrame, table_path: str, day: dt.date) -> None:
-    """Overwrite the staging partition of one archive day with that day's lines.
 
-    ``staged`` is the typed projection of the whole window, built once; the
-    day filter on it is pushed down to the archive scan.
-    """
-    rows = staged.where(F.col("date") == F.lit(day)).drop("date")
-    rows.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/date={day.isoformat()}")
+def write_days(staged: DataFrame, table_path: str, run: str) -> None:
+    """Write the lines of some days into a run's own folder; a heavy day is spread over several tasks."""
+    staged.hint("rebalance", "date").write.partitionBy("date").parquet(f"{table_path.rstrip('/')}/run={run}")
 
 
 def stage_archive_days(
@@ -53,47 +43,36 @@ def stage_archive_days(
     start=C.INDEX_START,
     end=C.INDEX_END,
     max_days: int | None = None,
-    parallel_days: int = 8,
     again: Iterable[dt.date] = (),
 ) -> int:
     """Stage the uncommitted archive days of the window; returns the number staged.
 
-    Each day is written and then committed on its own, up to
-    ``parallel_days`` days at a time.  ``max_days`` stops after that many
-    days, earliest first, as a scheduler's time slice would.  Days in ``again``
-    are staged anew though they are committed, as after a corrected delivery.
+    ``max_days`` stops after that many days, earliest first, as a scheduler's time
+    slice would.  Days in ``again`` are staged anew though they are committed, as
+    after a corrected delivery; their old lines serve until the new ones are
+    committed.  Lines of replaced days stay on disk, for a retention job to remove.
     """
     s, e = C.check_window(start, end)
     days = sorted(r["file_date"] for r in archive.where(F.col("file_date").between(F.lit(s), F.lit(e))).select("file_date").distinct().collect())
-    done = committed_days(spark, log_path)
-    todo = [d for d in days if d not in done or d in set(again)]
-    if max_days is not None:
-        todo = todo[:max_days]
-    staged = stage_events(archive, s, e)
-    log_lock = threading.Lock()
-
-    def run(day: dt.date) -> None:
-        stage_day(staged, table_path, day)
-        commit = spark.createDataFrame([(day, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "date date, committed_at timestamp_ntz")
-        with log_lock:
-            commit.write.mode("append").parquet(log_path)
-
+    done = {r["date"] for r in commits(spark, log_path).select("date").collect()} - set(again)
+    todo = [d for d in days if d not in done][:max_days]
     if todo:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallel_days, len(todo)))) as pool:
-            for f in [pool.submit(run, d) for d in todo]:
-                f.result()
+        run = uuid.uuid4().hex
+        write_days(stage_events(archive.where(F.col("file_date").isin(todo)), s, e), table_path, run)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        spark.createDataFrame([(day, run, now) for day in todo], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
     return len(todo)
 
 
 def committed_table(spark: SparkSession, table_path: str, log_path: str) -> DataFrame:
-    """The staged lines of committed days."""
-    log = spark.read.parquet(log_path).select("date").distinct()
-    staged = spark.read.parquet(table_path).withColumn("date", F.col("date").cast("date"))
-    return staged.join(log, "date", "left_semi")
+    """The staged lines of committed days, each from its last committed run."""
+    staged = spark.read.parquet(table_path)
+    valid = commits(spark, log_path)
+    return staged.withColumn("date", F.col("date").cast("date")).join(valid, ["date", "run"], "left_semi").drop("run")
 
 
 def news_archive_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stage archive days, each committed on its own (resuming after a stop); report staged lines per day."""
+    """Stage the archive days not staged yet, resuming after a stop; report staged lines per day."""
     t = tables(spark, base_dir)
     table_path = output_path(spark, base_dir, "incremental", "news_staging")
     log_path = output_path(spark, base_dir, "incremental", "news_staging_commits")

@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from moodscope.plans.reference_sql import SALT
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +18,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", scratch + "/checkpoints")
         .config("spark.driver.memory", "8g")
+        .config("spark.moodscope.salt", SALT)
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")

@@ -18,7 +18,7 @@ from moodscope.operators import panel as P
 from moodscope.operators import reports as R
 from moodscope.operators import sensing as S
 from moodscope.operators import signals as G
-from moodscope.operators.cleaning import distance_from_anchor, unpivot_deadlines
+from moodscope.operators.cleaning import distance_from_anchor
 from moodscope.operators.stats import clipped_zscore, lag_with_fallback
 from moodscope.sources.weather import parse_weather_responses
 
@@ -142,12 +142,6 @@ def test_deadlines_blank_cells_and_unlisted(spark):
     assert [(x.hashed_uid, x.n_deadlines) for x in r if x.hashed_uid is None] == [(None, 1)]
 
 
-def test_unpivot_wide_deadline_file(spark):
-    wide = spark.createDataFrame([("u1", 2, 0, None)], "uid string, `2013-04-01` int, `2013-04-02` int, `2013-04-03` int")
-    r = unpivot_deadlines(wide).orderBy("day").collect()
-    assert [(x.day, x.deadlines) for x in r] == [(D(2013, 4, 1), 2), (D(2013, 4, 2), 0), (D(2013, 4, 3), None)]
-
-
 def archive(spark, rows):
     """Archive lines from (id, root, quad, sources, mentions, tone, goldstein, actor1, actor2, country)."""
     cols = N.ARCHIVE_COLUMNS

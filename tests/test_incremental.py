@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from moodscope.operators import sensing as S
@@ -11,7 +12,7 @@ from moodscope.plans.index import mood_index
 from moodscope.streaming.activity import run_activity_stream
 from moodscope.streaming.index import run_index_stream
 from moodscope.streaming.lookup import merge_weather_responses, read_lookup
-from moodscope.streaming.staging import committed_table, stage_archive_days
+from moodscope.streaming.staging import committed_table, stage_archive_days, write_days
 from moodscope.operators.news import stage_events
 from tests.helpers import assert_frames_close, rows_of_spark
 
@@ -70,10 +71,8 @@ def test_staging_resumes_and_reruns_replace(spark, data_root, scratch):
     archive = spark.read.parquet(os.path.join(base, "news_events.parquet"))
     table, log = os.path.join(scratch, "t"), os.path.join(scratch, "log")
     assert stage_archive_days(spark, archive, table, log, max_days=3) == 3
-    # A day written but never committed (a stop between the two steps) is rewritten on resume.
-    day = sorted(r.file_date for r in archive.select("file_date").distinct().collect() if r.file_date.isoformat() >= "2013-03-25")[5]
-    stage_events(archive.where(F.col("file_date") == day), day, day).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table)
+    # Lines of a run that stopped before its commit don't count.
+    write_days(stage_events(archive), table, "stopped")
     stage_archive_days(spark, archive, table, log, max_days=10)
     stage_archive_days(spark, archive, table, log)
     assert stage_archive_days(spark, archive, table, log) == 0
@@ -82,6 +81,23 @@ def test_staging_resumes_and_reruns_replace(spark, data_root, scratch):
     assert sorted(rows_of_spark(got)[1]) == sorted(rows_of_spark(want)[1])
 
 
+def test_a_failed_restage_keeps_the_committed_day(spark, data_root, scratch):
+    archive = spark.read.parquet(os.path.join(data_root, "odd", "news_events.parquet"))
+    table, log = os.path.join(scratch, "t"), os.path.join(scratch, "log")
+    stage_archive_days(spark, archive, table, log, max_days=2)
+    before = dict(rows_of_spark(committed_table(spark, table, log).groupBy("date").count())[1])
+    day = min(before)
+    fewer = archive.where((F.col("file_date") != day) | (F.col("GlobalEventID") % 2 == 0))
+    # the corrected delivery breaks while it is read
+    broken = fewer.withColumn("NumMentions", F.when(F.rand(1) < 2, F.raise_error(F.lit("made up for the test"))).cast("string"))
+    with pytest.raises(Exception, match="made up for the test"):
+        stage_archive_days(spark, broken, table, log, max_days=1, again=[day])
+    assert dict(rows_of_spark(committed_table(spark, table, log).groupBy("date").count())[1]) == before
+    assert stage_archive_days(spark, fewer, table, log, max_days=1, again=[day]) == 1
+    after = dict(rows_of_spark(committed_table(spark, table, log).groupBy("date").count())[1])
+    assert after == before | {day: fewer.where(F.col("file_date") == day).count()} and after != before
+
+
 def test_weather_lookup_any_order_and_rerun(spark, data_root, scratch):
     base = os.path.join(data_root, "odd")
     responses = spark.read.parquet(os.path.join(base, "weather_responses.parquet"))

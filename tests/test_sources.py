@@ -10,18 +10,10 @@ import os
 import zipfile
 
 import pandas as pd
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from moodscope.operators.news import ARCHIVE_COLUMNS
-from moodscope.sources.files import (
-    csv_round_trip,
-    read_event_archives,
-    read_header_csv,
-    read_participant_json,
-    read_sensor_csv,
-    union_parts,
-)
+from moodscope.sources.files import csv_round_trip, read_event_archives
+from moodscope.sources.phone import phone_records, read_phone_folder, study_tables
 
 
 def _multiset(rows):
@@ -41,7 +33,7 @@ def test_participant_json_round_trip(spark, data_root, scratch):
             answers.append(a)
         with open(os.path.join(scratch, f"PAM_{uid}.json"), "w") as fh:
             json.dump(answers, fh)
-    got = read_participant_json(spark, scratch + "/PAM_*.json", "resp_time long, picture_idx string")
+    got = study_tables(phone_records(read_phone_folder(spark, scratch)))["affect_responses"].select("uid", "resp_time", "picture_idx")
     want = src[["uid", "resp_time", "picture_idx"]].astype(object).where(src[["uid", "resp_time", "picture_idx"]].notna(), None)
     want_rows = [(u, None if t is None else int(t), p) for u, t, p in want.itertuples(index=False)]
     assert _multiset(got.collect()) == _multiset(want_rows)
@@ -52,30 +44,25 @@ def test_sensor_csv_round_trip(spark, data_root, scratch):
     for uid, part in src.groupby("uid"):
         part = part.assign(activity=part["activity"].astype("Int64"))
         part[["timestamp", "activity"]].to_csv(os.path.join(scratch, f"activity_{uid}.csv"), index=False, header=["time", "activity inference"])
-    got = read_sensor_csv(spark, scratch + "/activity_*.csv", ["timestamp", "activity"], "activity")
-    got = got.select("uid", "timestamp", F.col("activity").cast("int"))
-    want = [(u, t if t != "" else None, None if pd.isna(a) else int(a)) for u, t, a in src[["uid", "timestamp", "activity"]].itertuples(index=False)]
+    got = study_tables(phone_records(read_phone_folder(spark, scratch)))["activity_readings"]
+    want = [(u, t.strip() or None, None if pd.isna(a) else int(a)) for u, t, a in src[["uid", "timestamp", "activity"]].itertuples(index=False)]
     assert _multiset(got.collect()) == _multiset(want)
 
 
-def test_header_csv_rejects_reordered_columns(spark, scratch):
-    pd.DataFrame({"time": [1], "latitude": [2.0]}).to_csv(os.path.join(scratch, "gps_a.csv"), index=False)
-    pd.DataFrame({"latitude": [3.0], "time": [4]}).to_csv(os.path.join(scratch, "gps_b.csv"), index=False)
-    ok = read_header_csv(spark, os.path.join(scratch, "gps_a.csv"), "time long, latitude double").collect()
-    assert ok[0].time == 1
-    try:
-        read_header_csv(spark, os.path.join(scratch, "gps_b.csv"), "time long, latitude double").collect()
-    except Exception as exc:
-        assert "header" in str(exc).lower() or "CSV" in str(exc)
-    else:
-        raise AssertionError("a reordered header must fail")
-
-
-def test_union_parts_keeps_duplicates_and_empty(spark):
-    schema = T.StructType([T.StructField("uid", T.StringType()), T.StructField("n", T.LongType())])
-    a = spark.createDataFrame([("u", 1)], schema)
-    assert union_parts(spark, [], schema).count() == 0
-    assert union_parts(spark, [a, a], schema).count() == 2
+def test_reordered_headers_and_blank_deadlines(spark, scratch):
+    pd.DataFrame({"time": [1], "latitude": [2.0], "longitude": [5.0]}).to_csv(os.path.join(scratch, "gps_a.csv"), index=False)
+    pd.DataFrame({"latitude": [3.0], "longitude": [6.0], "time": [4]}).to_csv(os.path.join(scratch, "gps_b.csv"), index=False)
+    pd.DataFrame({"uid": ["u1"], "2013-04-01": ["2"], "2013-04-02": ["0"], "2013-04-03": [None]}).to_csv(os.path.join(scratch, "deadlines.csv"), index=False)
+    found = study_tables(phone_records(read_phone_folder(spark, scratch)))
+    assert sorted((r.uid, r.time, r.latitude, r.longitude) for r in found["gps_fixes"].collect()) == [("a", 1, 2.0, 5.0), ("b", 4, 3.0, 6.0)]
+    days = found["deadline_matrix"].orderBy("day").collect()
+    assert [(r.uid, r.day.day, r.deadlines) for r in days] == [("u1", 1, 2), ("u1", 2, 0), ("u1", 3, None)]
+
+
+def test_repeated_lines_count_and_no_files_give_no_rows(spark, scratch):
+    files = spark.createDataFrame([("x/dark_u.csv", bytearray(b"a,b\n1,2\n1,2\n"))] * 2, "path string, content binary")
+    assert study_tables(phone_records(files))["interval_logs"].count() == 4
+    assert study_tables(phone_records(files.limit(0)))["interval_logs"].count() == 0
 
 
 def test_event_archives_round_trip_and_skip_bad_days(spark, data_root, scratch):
