@@ -15,8 +15,13 @@ from moodscope.operators.stats import pearson
 LEAST_OWN_VARIANCE = 1e-9
 
 
+def signal_values(values: dict[str, Column]) -> Column:
+    """A row for each signal, as a struct ``s`` of signal and value."""
+    return F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), v.cast("double").alias("value")) for s, v in values.items()])).alias("s")
+
+
 def _signals(names: Sequence[str]) -> Column:
-    return F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).cast("double").alias("value")) for s in names])).alias("s")
+    return signal_values({s: F.col(s) for s in names})
 
 
 def correlations(pairs: DataFrame, keys: Sequence[str], x: str, y: str, count: str) -> DataFrame:

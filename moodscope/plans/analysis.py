@@ -11,6 +11,7 @@ from moodscope.operators import effects as E
 from moodscope.operators import panel as P
 from moodscope.operators import rhythm as R
 from moodscope.operators import sensing as S
+from moodscope.operators import within as M
 from moodscope.operators.signals import calendar
 from moodscope.operators.stats import pearson
 from moodscope.plans.common import resolve_salt, tables, write_output
@@ -184,16 +185,44 @@ def affect_around_public_events(spark: SparkSession, base_dir: str, salt: str |
     return E.around_events(_affect(spark, base_dir, salt), [date for date, *_ in C.KNOWN_EVENTS], days)
 
 
-def confound_adjusted_signal_effects(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
-    """Whether the link between each phone signal and mood changes once context is taken into account."""
+#: Sensors whose hours are signals, every phone signal, and the context values of a day.
+SIGNAL_HOURS = {"dark": "dark_hours", "phonelock": "phonelock_hours", "conversation": "conversation_hours"}
+PHONE_SIGNALS = ["frac_stationary", *SIGNAL_HOURS.values(), "km_from_campus"]
+CONTEXT_VALUES = ["weekend", "has_deadline", "temperature_2m_mean", "precipitation_sum", "compound_mood"]
+
+
+def _affect_in_context(spark: SparkSession, base_dir: str, salt: str | None) -> DataFrame:
+    """Participant-days with affect, their phone signals and their context values."""
     t, s = tables(spark, base_dir), resolve_salt(spark, salt)
-    hours = {"dark": "dark_hours", "phonelock": "phonelock_hours", "conversation": "conversation_hours"}
     deadlines = S.daily_deadlines(t.deadline_matrix, t.participants, s).where(F.col("hashed_uid").isNotNull())
     families = [
-        (_affect(spark, base_dir, salt), ["pam_score_mean"]), (_signal_days(spark, base_dir, salt, hours), ["frac_stationary", *hours.values(), "km_from_campus"]),
+        (_affect(spark, base_dir, salt), ["pam_score_mean"]), (_signal_days(spark, base_dir, salt, SIGNAL_HOURS), PHONE_SIGNALS),
         (deadlines, ["has_deadline"]), (participant_weather(spark, base_dir, salt), ["temperature_2m_mean", "precipitation_sum"]),
     ]
     index = mood_index(spark, base_dir).select("date", "compound_mood")
-    days = P.side_by_side(families).where("pam_score_mean is not null").join(index, "date").withColumn("weekend", (F.weekday("date") >= 5).cast("int"))
-    context = ["weekend", "has_deadline", "temperature_2m_mean", "precipitation_sum", "compound_mood"]
-    return E.adjusted_effects(days, "pam_score_mean", ["frac_stationary", *hours.values(), "km_from_campus"], context)
+    return P.side_by_side(families).where("pam_score_mean is not null").join(index, "date").withColumn("weekend", (F.weekday("date") >= 5).cast("int"))
+
+
+def confound_adjusted_signal_effects(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Whether the link between each phone signal and mood changes once context is taken into account."""
+    return E.adjusted_effects(_affect_in_context(spark, base_dir, salt), "pam_score_mean", PHONE_SIGNALS, CONTEXT_VALUES)
+
+
+def context_moderation_test(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Whether context changes the link between each phone signal and mood, each participant compared with themselves.
+
+    The days are written first, as the fit reads them twice.
+    """
+    days = write_output(spark, base_dir, "affect_in_context", _affect_in_context(spark, base_dir, salt))
+    return M.moderated_effects(days, "pam_score_mean", PHONE_SIGNALS, CONTEXT_VALUES)
+
+
+def missing_report_bias(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Whether participants behave differently on days without an affect report."""
+    families = [(_affect(spark, base_dir, salt), ["pam_score_mean"]), (_signal_days(spark, base_dir, salt, SIGNAL_HOURS), PHONE_SIGNALS)]
+    return M.missing_report_differences(P.side_by_side(families), "pam_score_mean", PHONE_SIGNALS)
+
+
+def routine_departures(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Participant-days on which sensed behaviour leaves the participant's own recent range."""
+    return M.routine_departures(_signal_days(spark, base_dir, salt, SIGNAL_HOURS), PHONE_SIGNALS)

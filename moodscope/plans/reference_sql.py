@@ -685,6 +685,34 @@ RESPONSE_COVERAGE_SQL = f"""
 SELECT min(d) AS first_day, max(d) AS last_day, count(DISTINCT d) AS n_days
 FROM (SELECT {_day('resp_time')} AS d FROM affect_responses WHERE {ROSTER} AND resp_time IS NOT NULL AND resp_time <> 0)"""
 
+PHONE_SIGNALS = ("frac_stationary", "dark_hours", "phonelock_hours", "conversation_hours", "km_from_campus")
+SIGNALS_CTE = f"""{ACTIVITY_CTE}, {DARK_CTE}, {PHONELOCK_CTE}, {CONVERSATION_CTE}, {MOBILITY_CTE},
+signals AS (
+  SELECT hashed_uid, date, 'frac_stationary' AS signal, frac_stationary AS value FROM daily_activity
+  UNION ALL SELECT hashed_uid, date, 'dark_hours', dark_hours FROM daily_dark
+  UNION ALL SELECT hashed_uid, date, 'phonelock_hours', phonelock_hours FROM daily_phonelock
+  UNION ALL SELECT hashed_uid, date, 'conversation_hours', conversation_hours FROM daily_conversation
+  UNION ALL SELECT hashed_uid, date, 'km_from_campus', km_from_campus FROM daily_mobility
+)"""
+
+MISSING_REPORT_BIAS_SQL = f"""WITH {AFFECT_CTE}, {SIGNALS_CTE},
+marked AS (SELECT s.*, a.date IS NOT NULL AS reported FROM signals s LEFT JOIN daily_affect a USING (hashed_uid, date)),
+people AS (
+  SELECT signal, avg(value) FILTER (reported) - avg(value) FILTER (NOT reported) AS d FROM marked GROUP BY signal, hashed_uid
+)
+SELECT n.signal, count(d) AS n_participants, avg(d) AS mean_difference, stddev_samp(d) / sqrt(count(d)) AS std_error
+FROM (SELECT unnest({list(PHONE_SIGNALS)}) AS signal) n LEFT JOIN people p ON p.signal = n.signal AND d IS NOT NULL GROUP BY n.signal"""
+
+ROUTINE_DEPARTURES_SQL = f"""WITH {SIGNALS_CTE},
+rounded AS (SELECT hashed_uid, date, signal, round(value, 6) AS value FROM signals WHERE value IS NOT NULL),
+ranged AS (
+  SELECT r.hashed_uid, r.date, r.signal, r.value, max(b.value) AS high, min(b.value) AS low FROM rounded r
+  JOIN rounded b ON b.hashed_uid = r.hashed_uid AND b.signal = r.signal AND b.date BETWEEN r.date - 14 AND r.date - 1
+  GROUP BY ALL HAVING count(*) >= 7
+)
+SELECT hashed_uid, date, CAST(count(*) AS INTEGER) AS n_signals, CAST(count(*) FILTER (value > high) AS INTEGER) AS n_high,
+  CAST(count(*) FILTER (value < low) AS INTEGER) AS n_low FROM ranged GROUP BY hashed_uid, date"""
+
 # The approximate and streaming jobs return what their exact counterparts return.
 ACTIVITY_STREAM_DAILY_SQL = DAILY_ACTIVITY_SQL
 MOOD_INDEX_STREAM_SQL = SOCIETAL_MOOD_INDEX_SQL

@@ -70,6 +70,8 @@ JOBS = {
     "lagged_mood_response": analysis.lagged_mood_response,
     "deadline_week_load": analysis.deadline_week_load,
     "signal_mood_correlation_by_context": analysis.signal_mood_correlation_by_context,
+    "missing_report_bias": analysis.missing_report_bias,
+    "routine_departures": analysis.routine_departures,
     "activity_quarantine": audits.activity_quarantine,
     "interval_quarantine": audits.interval_quarantine,
     "affect_quarantine": audits.affect_quarantine,
