@@ -57,9 +57,13 @@ def _folded() -> object:
             for lang, groups in by_lang.items():
                 # the empty term stands for the sources themselves, which may have no term at all
                 yield lang, b"", 0, [source for source, _ in groups], [0] * len(groups)
-                for term, n in documents[lang].items():
-                    held = [(source, found[term]) for source, found in groups if term in found]
-                    yield lang, term, n, [s for s, _ in held], [c for _, c in held]
+                holders, held = defaultdict(list), defaultdict(list)
+                for source, found in groups:
+                    for term, n in found.items():
+                        holders[term].append(source)
+                        held[term].append(n)
+                for term, sources in holders.items():
+                    yield lang, term, documents[lang][term], sources, held[term]
             documents.clear()
             counts.clear()
 
@@ -76,8 +80,8 @@ def _folded() -> object:
     return run
 
 
-def _merged(least: int) -> object:
-    """One stripe for each term from stripes sorted by language and term; rare terms go."""
+def _merged() -> object:
+    """One stripe for each term from stripes sorted by language and term."""
 
     def run(rows: Iterator[tuple]) -> Iterable[tuple]:
         for (lang, term), stripes in groupby(rows, key=itemgetter(0, 1)):
@@ -86,8 +90,7 @@ def _merged(least: int) -> object:
                 documents += n
                 for source, count in zip(sources, found, strict=True):
                     counts[source] += count
-            if documents >= least or not term:
-                yield lang, term, documents, list(counts), list(counts.values())
+            yield lang, term, documents, list(counts), list(counts.values())
 
     return run
 
@@ -150,8 +153,10 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     text = F.coalesce(docs[text_col].cast("binary"), F.lit(b""))
     rows = docs.select(*[F.coalesce(docs[c].cast("string"), F.lit("")).alias(n) for c, n in ((lang_col, "lang"), (source_col, "source"))], text.alias("text"))
     stripes = map_rows(rows, STRIPE, _folded)
-    by_key = stripes.repartition("lang", "term").sortWithinPartitions("lang", "term")
-    merged = settled(map_rows(by_key, STRIPE, lambda: _merged(least)))
+    # most terms are rare and go before they reach Python
+    documents = F.sum("documents").over(Window.partitionBy("lang", "term"))
+    by_key = stripes.repartition("lang", "term").withColumn("held", documents).where((F.col("held") >= least) | (F.octet_length("term") == 0)).drop("held")
+    merged = settled(map_rows(by_key.sortWithinPartitions("lang", "term"), STRIPE, _merged))
 
     counts = merged.select("lang", F.explode(F.arrays_zip("sources", "counts")).alias("c")).groupBy("lang", F.col("c.sources").alias("source")).agg(F.sum("c.counts").alias("total"))
     kept = merged.groupBy("lang").agg(F.count_if(F.octet_length("term") > 0).alias("kept"))
