@@ -27,7 +27,7 @@ PRIOR = 5
 UNIT = 1_000_000_000
 TOP_TERMS = 50
 #: Counts held by a task before its stripes are sent on, and bytes of a text split at a time.
-HELD_COUNTS, SPLIT_BYTES = 1 << 19, 1 << 20
+HELD_COUNTS, SPLIT_BYTES = 1 << 20, 1 << 20
 #: Sources compared with all others of their language at a time, and terms taken together.
 SOURCE_BLOCK, TERM_BLOCK = 256, 64
 
