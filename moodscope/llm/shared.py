@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's own part of the shared folder named in spark.checkpoint.dir.
 
-    Only a session without that setting, such as a local one, gets a temporary folder.
+    Without that setting a local session gets a temporary folder; on a cluster, whose
+    executors wouldn't see one, it is an error.
     """
     context = spark.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="moodscope-checkpoint-"))
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="moodscope-checkpoint-"))
     return context.getCheckpointDir()
 
 

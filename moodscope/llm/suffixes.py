@@ -7,7 +7,6 @@ Suffixes that the hashes call equal are verified byte by byte.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
