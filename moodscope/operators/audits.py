@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodscope import config as C
 from moodscope.functions import local_date, within
 from moodscope.functions.numbers import decimal_or_int, is_number, parse_number
-from moodscope.operators.news import event_type, quadclass_label, is_salient
+from moodscope.operators.news import event_type, quadclass_label
 from moodscope.operators.cleaning import restrict_to_roster
 
 

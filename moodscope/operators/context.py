@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope import config as C
-from moodscope.operators.sensing import KEY
 from moodscope.operators.signals import calendar
 from moodscope.sources.weather import MEASURE_NAMES, WEATHER_KEY, parse_weather_responses
 from moodscope.functions import pseudonym

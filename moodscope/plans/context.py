@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope import config as C
-from moodscope.functions import haversine_km, pseudonym
+from moodscope.functions import haversine_km
 from moodscope.operators import context as X
 from moodscope.operators import sensing as S
 from moodscope.plans.common import resolve_salt, tables, write_output
