@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodscope import config as C
 from moodscope.operators.signals import calendar
-from moodscope.sources.weather import MEASURE_NAMES, WEATHER_KEY, parse_weather_responses
+from moodscope.sources.weather import MEASURE_NAMES, WEATHER_KEY, daily_values, measures_of
 from moodscope.functions import pseudonym
 
 
@@ -22,9 +22,8 @@ def latest_weather(responses: DataFrame) -> DataFrame:
     Bodies are parsed before the shuffle, which then moves seven numbers a response
     instead of its text.
     """
-    parsed = parse_weather_responses(responses, keep=("request_id",))
-    latest = parsed.groupBy(*WEATHER_KEY).agg(F.max_by(F.struct(*MEASURE_NAMES), "request_id").alias("latest"))
-    return latest.select(*WEATHER_KEY, "latest.*")
+    latest = responses.groupBy(*WEATHER_KEY).agg(F.max_by(F.struct(daily_values().alias("daily")), "request_id").alias("latest"))
+    return latest.select(*WEATHER_KEY, *measures_of(F.col("latest.daily")))
 
 
 def attach_weather(location: DataFrame, responses: DataFrame, salt: str) -> DataFrame:

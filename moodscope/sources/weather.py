@@ -8,7 +8,7 @@ give null measures while keeping the request's row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,20 +30,19 @@ _BODY_SCHEMA = T.StructType(
 )
 
 
-def weather_measures(body_col: str = "body", status_col: str | None = "status") -> list:
-    """Select list of the seven measures parsed from a JSON body column.
+def daily_values() -> Column:
+    """The daily arrays of a response's body; null if the request failed or the text is no JSON object."""
+    return F.when(F.col("status") == 200, F.from_json("body", _BODY_SCHEMA)["daily"])
 
-    ``from_json`` yields null for text that is not a JSON object; ``get``
-    returns null for an empty array instead of failing under ANSI mode.
-    """
-    parsed = F.from_json(F.col(body_col), _BODY_SCHEMA)
-    ok = F.col(status_col) == 200 if status_col else F.lit(True)
-    return [F.when(ok, F.get(parsed["daily"][n], 0)).cast(t).alias(n) for n, t in WEATHER_MEASURES]
+
+def measures_of(daily: Column) -> list[Column]:
+    """The seven measures; ``get`` gives null for an empty array instead of failing under ANSI mode."""
+    return [F.get(daily[n], 0).cast(t).alias(n) for n, t in WEATHER_MEASURES]
 
 
 def parse_weather_responses(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per response: its request key (never the body's coordinates) and the seven measures."""
-    return responses.select(*WEATHER_KEY, *keep, *weather_measures())
+    return responses.select(*WEATHER_KEY, *keep, *measures_of(daily_values()))
 
 
 MEASURE_NAMES = [n for n, _ in WEATHER_MEASURES]
