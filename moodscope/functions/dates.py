@@ -27,6 +27,12 @@ def local_date(epoch: Column | str, tz: str) -> Column:
     return F.when(e.between(-62_135_596_800, _MAX_EPOCH), local.cast("date"))
 
 
+def local_hour(epoch: Column | str, tz: str) -> Column:
+    """Hour of the day, 0 to 23, in zone ``tz`` of a Unix-seconds column inside the years 1 to 9999."""
+    e = F.col(epoch) if isinstance(epoch, str) else epoch
+    return F.hour(F.convert_timezone(F.lit("UTC"), F.lit(tz), F.timestamp_add("SECOND", e, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))))
+
+
 def epoch_range(start, end, tz: str) -> tuple[int, int]:
     """Exact Unix-second range ``[lo, hi)`` of the local days ``start..end`` in zone ``tz``.
 

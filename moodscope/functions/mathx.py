@@ -1,4 +1,4 @@
-"""Numeric helpers: half-even rounding, clipping and great-circle distance."""
+"""Numeric helpers: half-even rounding, clipping, great-circle distance and nearby cubes."""
 
 from __future__ import annotations
 
@@ -29,3 +29,23 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float) -> Column:
     dlon = F.radians(lon2 - lon1) if isinstance(lon2, Column) else F.radians(F.lit(lon2) - lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
     return F.lit(radius_km) * 2 * F.atan2(F.sqrt(a), F.sqrt(1 - a))
+
+
+def cubes_near(lat: Column, lon: Column, size_m: float, reach_m: float, radius_km: float) -> Column:
+    """Cubes of space, by number, that hold some point within ``reach_m`` metres of a position; an array.
+
+    A reach of 0 gives the position's own cube.  Two positions within reach of each
+    other therefore meet in the own cube of either, so an equality join finds every
+    such pair once.  Cubes have the same size everywhere, unlike squares of degrees.
+    """
+    radius = F.lit(radius_km * 1000)
+    p, q = F.radians(lat), F.radians(lon)
+    # a hair's breadth more, as the sides of cubes are rounded
+    reach = reach_m + 0.001 if reach_m else 0.0
+
+    def side(x: Column) -> Column:
+        return F.sequence(F.floor((x - reach) / size_m), F.floor((x + reach) / size_m))
+
+    wide, deep, high = side(radius * F.cos(p) * F.cos(q)), side(radius * F.cos(p) * F.sin(q)), side(radius * F.sin(p))
+    flat = F.flatten(F.transform(wide, lambda x: F.transform(deep, lambda y: x * (1 << 21) + y)))
+    return F.flatten(F.transform(flat, lambda xy: F.transform(high, lambda z: xy * (1 << 21) + z)))

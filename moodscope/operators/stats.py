@@ -7,19 +7,21 @@ whole table is cheap.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodscope.functions import clip as clip_expr
 
 
-def clipped_zscore(df: DataFrame, col: str, clip: float, out: str = "_z") -> DataFrame:
-    """Add ``out``: ``(x - mean) / sample std`` over the rows present, clipped to +-clip.
+def clipped_zscore(df: DataFrame, col: str, clip: float, out: str = "_z", by: Sequence[str] = ()) -> DataFrame:
+    """Add ``out``: ``(x - mean) / sample std`` over the rows present (of the same ``by``), clipped to +-clip.
 
     The score is 0 on every row when the deviation is undefined or zero (all
     values equal); it stays null where ``x`` is null.
     """
-    everything = Window.partitionBy()
+    everything = Window.partitionBy(*by)
     x = F.col(col)
     mean = F.avg(x).over(everything)
     std = F.stddev_samp(x).over(everything)

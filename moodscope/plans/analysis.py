@@ -13,10 +13,12 @@ from moodscope.operators import rhythm as R
 from moodscope.operators import sensing as S
 from moodscope.operators import within as M
 from moodscope.operators.signals import calendar
+from moodscope.operators.prediction import predict_unseen
 from moodscope.operators.stats import pearson
+from moodscope.operators.sweep import settings_sweep
 from moodscope.plans.common import resolve_salt, tables, write_output
 from moodscope.plans.context import participant_weather
-from moodscope.plans.index import mood_index
+from moodscope.plans.index import mood_index, search_batch_merge, staged_events
 
 
 def survey_baseline(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
@@ -217,6 +219,20 @@ def context_moderation_test(spark: SparkSession, base_dir: str, salt: str | None
     return M.moderated_effects(days, "pam_score_mean", PHONE_SIGNALS, CONTEXT_VALUES)
 
 
+def mood_prediction_context(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
+    """Each participant's daily mood as predicted from other participants' days, with and without context."""
+    days = write_output(spark, base_dir, "affect_in_context", _affect_in_context(spark, base_dir, salt)).withColumnRenamed("pam_score_mean", "mood")
+    return predict_unseen(days, "mood", {"from_signals": PHONE_SIGNALS, "with_context": [*PHONE_SIGNALS, *CONTEXT_VALUES]})
+
+
+def index_settings_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the public mood index depends on its hand-picked settings, and which go best with participants' affect."""
+    t = tables(spark, base_dir)
+    # the mean over participants doesn't depend on pseudonyms
+    affect = S.daily_affect(t.affect_responses, t.participants, "").groupBy("date").agg(F.avg("pam_score_mean").alias("mean_affect"))
+    return settings_sweep(staged_events(spark, base_dir), search_batch_merge(spark, base_dir), affect)
+
+
 def missing_report_bias(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
     """Whether participants behave differently on days without an affect report."""
     families = [(_affect(spark, base_dir, salt), ["pam_score_mean"]), (_signal_days(spark, base_dir, salt, SIGNAL_HOURS), PHONE_SIGNALS)]

@@ -6,6 +6,8 @@ Each daily job pseudonymises before writing: the written tables hold
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from moodscope.operators.rhythm import term_week
 from moodscope.plans.common import new_output, resolve_salt, tables, write_output
 from moodscope.sources.files import csv_round_trip
 from moodscope.sources.store import write_tables
+from moodscope.sources.tables import Tables
 
 FEATURE_TABLES = ("affect", "activity", "dark", "conversation", "gps", "deadlines")
 WIDE_COLUMNS = [
@@ -29,7 +32,11 @@ WIDE_COLUMNS = [
 
 def build_features(spark: SparkSession, base_dir: str, salt: str | None = None) -> dict[str, DataFrame]:
     """The six daily feature tables as lazy DataFrames, keyed by table name."""
-    t, s = tables(spark, base_dir), resolve_salt(spark, salt)
+    return features_of(tables(spark, base_dir), resolve_salt(spark, salt))
+
+
+def features_of(t: Tables | SimpleNamespace, s: str) -> dict[str, DataFrame]:
+    """The six daily feature tables of raw tables, which are attributes of t."""
     roster = t.participants
     return {
         "affect": S.daily_affect(t.affect_responses, roster, s),
