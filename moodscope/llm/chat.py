@@ -16,33 +16,54 @@ from moodscope.llm.batches import map_rows
 from moodscope.llm.shared import settled
 
 #: JSON schema types and the Python types they allow.
-TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
+TYPES = {"string": str, "integer": (int, float), "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
 
 
 def _parsed(text: str | None) -> object:
     try:
         return json.loads(text) if text is not None else None
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
 
 
-def fits(arguments: object, schema: object) -> bool:
-    """Whether arguments are an object with all required fields, no unknown ones, and each of its type.
+def _is(value: object, kind: object) -> bool:
+    """Whether a value is of a JSON schema type; whole numbers are integers however they are written."""
+    if not isinstance(kind, str) or not isinstance(value, TYPES.get(kind, ())) or isinstance(value, bool) and kind != "boolean":
+        return False
+    return kind != "integer" or isinstance(value, int) or value.is_integer()
+
+
+def _listed(value: object, allowed: object) -> bool:
+    # true equals 1 in Python, but not in JSON
+    return isinstance(allowed, list) and json.dumps(value, sort_keys=True) in {json.dumps(a, sort_keys=True) for a in allowed}
+
 
-    A field may refer to another call's result as {"$result": call id} instead.
+def fits(value: object, schema: object) -> bool:
+    """Whether a value fits a JSON schema.
+
+    Looks at type, enum, const, required, properties, additionalProperties and items,
+    at any depth; other keywords allow everything.  A value may refer to another
+    call's result as {"$result": call id} instead.  What is no schema allows nothing.
     """
-    if not isinstance(arguments, dict) or not isinstance(schema, dict):
+    if isinstance(schema, bool):
+        return schema
+    if not isinstance(schema, dict):
         return False
-    fields = schema.get("properties", {})
-    if not set(schema.get("required", ())) <= set(arguments) <= set(fields):
+    if isinstance(value, dict) and set(value) == {"$result"}:
+        return True
+    kinds = schema.get("type", list(TYPES))
+    if not any(_is(value, kind) for kind in (kinds if isinstance(kinds, list) else [kinds])):
         return False
-
-    def right(value: object, kind: str | None) -> bool:
-        if isinstance(value, dict) and set(value) == {"$result"}:
-            return True
-        return kind is None or isinstance(value, TYPES[kind]) and (kind == "boolean" or not isinstance(value, bool))
-
-    return all(right(v, fields[k].get("type")) for k, v in arguments.items())
+    if "enum" in schema and not _listed(value, schema["enum"]) or "const" in schema and not _listed(value, [schema["const"]]):
+        return False
+    if isinstance(value, list):
+        return all(fits(v, schema.get("items", True)) for v in value)
+    if isinstance(value, dict):
+        fields, required, others = schema.get("properties", {}), schema.get("required", []), schema.get("additionalProperties", True)
+        if not isinstance(fields, dict) or not isinstance(required, list):
+            return False
+        return all(isinstance(k, str) and k in value for k in required) and all(fits(v, fields.get(k, others)) for k, v in value.items())
+    return True
 
 
 def _ordered_calls(calls: DataFrame) -> DataFrame:
@@ -98,7 +119,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
                     problem = None if first is not None else "no_call"
                 elif role == "assistant" and call_id is not None:
                     message["tool_calls"] = [{"id": call_id, "type": "function", "function": {"name": tool, "arguments": given if given is not None else arguments}}]
-                    checks = [(not answered, "no_result"), (first != row, "repeated_call"), (parameters is None, "unknown_tool"), (not fits(given, _parsed(parameters)), "invalid_arguments"), (place is None, "circular")]
+                    checks = [(not answered, "no_result"), (first != row, "repeated_call"), (parameters is None, "unknown_tool"), (not isinstance(given, dict) or not fits(given, _parsed(parameters)), "invalid_arguments"), (place is None, "circular")]
                     problem = next((name for failed, name in checks if failed), None)
                 yield row, problem, json.dumps(message, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
 

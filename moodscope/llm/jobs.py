@@ -49,8 +49,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     Words of abuse are learned from the two thirds of the labels that are not held out.
     """
     docs = _table(spark, folder, "documents")
-    labels = _table(spark, folder, "labels").where(_bucket(3) != 1).select("doc_id", "toxic")
-    insults = quality.learn_insults(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
+    labels = _table(spark, folder, "labels").where(_bucket(3) != 1)
+    insults = quality.learn_insults(quality.labelled_texts(docs, labels))
     entries = quality.apply_policy(quality.ledger(docs, insults=insults), "v1")
     base = F.col("failed").bitwiseAND(F.lit(quality.policy_mask("base"))) != 0
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

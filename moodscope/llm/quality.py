@@ -7,6 +7,7 @@ or the effect of leaving a rule out, needs no second look at the texts.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -14,6 +15,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodscope.llm.shared import settled
+
 SYMBOLS = "[#*$%&|<>]"
 SPACES = "\t\n\x0b\x0c\r "
 #: Words of abuse for use without labelled texts.
@@ -22,6 +25,8 @@ INSULTS = ["clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathet
 USUAL_WEIGHT = 7
 #: A word counts from this weight on, and in so many abusive texts at least.
 LEAST_WEIGHT, LEAST_TEXTS = 3, 3
+#: Labelled texts of each class that words are learned from, and words kept, at most; which texts depends on their ids alone.
+MOST_TEXTS, MOST_WORDS = 20_000, 500
 
 
 @dataclass(frozen=True)
@@ -85,14 +90,39 @@ def _letter_runs(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}\p{M}]+")
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+    """text and toxic of the labelled documents to learn from.
+
+    Their ids are few enough to be sent to every task, so the texts aren't shuffled.
+    """
+    known = labels.select(labels[id_col].alias("_id"), labels[label_col].alias("toxic")).dropna()
+    one, two = (known.where(F.col("toxic") == label).orderBy(F.xxhash64("_id"), "_id").limit(MOST_TEXTS) for label in (0, 1))
+    return docs.join(F.broadcast(one.union(two)), docs[id_col] == F.col("_id")).select(docs[text_col].alias("text"), "toxic")
+
+
 def learn_insults(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> dict[str, int]:
-    """Weights of the words that set abusive texts (label 1) apart from others (label 0)."""
+    """Weights of the words that set abusive texts (label 1) apart from others (label 0).
+
+    A word counts if chance would hardly bring about one such word among all that
+    were seen, so the words don't become more with the texts; of too many, those with
+    the best evidence stay.
+    """
     texts = labelled.select((labelled[label_col] == 1).alias("bad"), labelled[text_col].alias("text")).where("bad is not null")
-    n_bad, n_good = texts.agg(F.count_if("bad"), F.count_if(~F.col("bad"))).first()
-    words = texts.select("bad", F.explode(F.array_distinct(_letter_runs(F.col("text")))).alias("word")).where("word <> ''")
-    counts = words.groupBy("word").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).where(F.col("bad") >= LEAST_TEXTS)
-    weight = F.ln((F.col("bad") + 0.5) / (n_bad + 1)) - F.ln((F.col("good") + 0.5) / (n_good + 1))
-    return {r["word"]: r["weight"] for r in counts.select("word", F.round(weight).cast("int").alias("weight")).where(F.col("weight") >= LEAST_WEIGHT).collect()}
+    words = texts.select("bad", F.explode(F.array_distinct(_letter_runs(F.col("text")))).alias("word"))
+    # every text has the empty word once more, which counts the texts
+    words = words.where("word <> ''").union(texts.select("bad", F.lit("")))
+    counts = settled(words.groupBy("word").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")))
+    total = counts.where("word = ''").first()
+    if not total or not total["bad"] or not total["good"]:
+        return {}
+    n_bad, n_good = total["bad"], total["good"]
+    bad, good, share = F.col("bad"), F.col("good"), n_bad / (n_bad + n_good)
+    # log-likelihood ratio of the word's own share of abusive texts against the usual one
+    evidence = 2 * (bad * F.ln(bad / (bad + good) / share) + F.when(good > 0, good * F.ln(good / (bad + good) / (1 - share))).otherwise(0))
+    weight = F.round(F.ln((bad + 0.5) / (n_bad + 1)) - F.ln((good + 0.5) / (n_good + 1))).cast("int")
+    telling = counts.where((bad >= LEAST_TEXTS) & (F.col("word") != "")).select("word", weight.alias("weight"), evidence.alias("evidence"))
+    telling = telling.where((F.col("weight") >= LEAST_WEIGHT) & (F.col("evidence") > 2 * math.log(counts.count())))
+    return {r["word"]: r["weight"] for r in telling.orderBy(F.desc("evidence"), "word").limit(MOST_WORDS).collect()}
 
 
 def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", insults: dict[str, int] | None = None) -> DataFrame:
@@ -101,9 +131,9 @@ def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", insu
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     n_upper, n_lines, n_insults, insult_weight and failed (bit i: rule i fails).  A
     null text has no words.  insults are words of abuse and their weights, as from
-    learn_insults.  Other columns are ignored.
+    learn_insults; without them a short English list serves.  Other columns are ignored.
     """
-    weights = insults or dict.fromkeys(INSULTS, USUAL_WEIGHT)
+    weights = dict.fromkeys(INSULTS, USUAL_WEIGHT) if insults is None else insults
     texts = docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
     split = texts.select(
         "doc_id", "text",
@@ -126,7 +156,9 @@ def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", insu
         return F.size(F.filter("insults", lambda w: w.isin([x for x in weights if weights[x] == k]))) * k
 
     by_weight = [weighing(k) for k in sorted(set(weights.values()))]
-    measured = measured.withColumns({"n_insults": F.size("insults").cast("long"), "insult_weight": reduce(add, by_weight).cast("long")}).drop("insults")
+    measured = measured.withColumns({"n_insults": F.size("insults").cast("long"), "insult_weight": reduce(add, by_weight, F.lit(0)).cast("long")}).drop("insults")
+    # filters on a generator's output stay above it, so no condition makes Spark measure a text again
+    measured = measured.select("doc_id", F.inline(F.array(F.struct(*[c for c in measured.columns if c != "doc_id"]))))
     bits = [F.when(F.expr(r.fails), F.lit(1 << r.bit)).otherwise(F.lit(0)) for r in RULES]
     return measured.withColumn("failed", reduce(Column.bitwiseOR, bits).cast("long"))
 
