@@ -6,6 +6,8 @@ only positions are compared, and only with those in the same stretch of space.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,14 +81,14 @@ def stay_places(settled: DataFrame, metres: float) -> DataFrame:
     return links.groupBy("hashed_uid").applyInPandas(_joined_cells, "hashed_uid string, cell long, place long")
 
 
-def daily_places(positions: DataFrame, metres: float = 50, least: int = 10) -> DataFrame:
-    """Per participant-day: places visited and the share of fixes at home, from daily_positions.
+def daily_places(positions: DataFrame, settled: DataFrame, metres: float = 50) -> DataFrame:
+    """Per participant-day: places visited and the share of fixes at home.
 
-    A fix is settled if ``least`` fixes of the participant, itself included, lie within
-    ``metres``.  Home is the place with most settled fixes at night, then at any hour,
-    then the one settled first; without any place the share is null.
+    positions comes from daily_positions and settled, which is read several times, from
+    settled_positions with the same metres.  Home is the place with most settled fixes at
+    night, then at any hour, then the one settled first; without any place the share is
+    null.
     """
-    settled = settled_positions(positions, metres, least)
     placed = settled.join(stay_places(settled, metres), ["hashed_uid", "cell"]).drop("cell")
     days = positions.join(placed, ["hashed_uid", *POSITION], "left")
     places = days.where("place is not null").groupBy("hashed_uid", "place").agg(F.sum("n_night").alias("night"), F.sum("n").alias("all"), F.min("first").alias("first"))
@@ -119,13 +121,17 @@ def participant_contacts(seen: DataFrame, affect: DataFrame, metres: float = 100
         F.col("longitude").alias("lon2"), F.col("first").alias("first2"), F.col("last").alias("last2")
     ).select("*", F.explode(cubes_near(F.col("lat2"), F.col("lon2"), 2 * metres, metres, C.EARTH_RADIUS_KM)).alias("cube"))
     together = (F.col("first") - F.col("last2") <= seconds) & (F.col("first2") - F.col("last") <= seconds)
-    met = here.join(there, ["date", "span", "cube"]).where((F.col("hashed_a") < F.col("hashed_b")) & together & _near(metres)).select("hashed_a", "hashed_b", "date").distinct()
-
-    mood = affect.select("date", F.col("hashed_uid").alias("hashed_a"), F.col("pam_score_mean").alias("mood"))
-    other = affect.select("date", F.col("hashed_uid").alias("hashed_b"), F.col("pam_score_mean").alias("mood2"))
-    gaps = met.select("hashed_a", "hashed_b").distinct().join(mood, "hashed_a").join(other, ["hashed_b", "date"])
-    both = met.select("*", F.lit(1).alias("met"), F.lit(None).cast("double").alias("gap")).unionByName(
-        gaps.select("hashed_a", "hashed_b", "date", F.lit(0).alias("met"), F.abs(F.col("mood") - F.col("mood2")).alias("gap")))
-    days = both.groupBy("hashed_a", "hashed_b", "date").agg(F.max("met").alias("met"), F.max("gap").alias("gap"))
-    return days.groupBy("hashed_a", "hashed_b").agg(
-        F.sum("met").alias("days_met"), F.avg(F.when(F.col("met") == 1, F.col("gap"))).alias("gap_met"), F.avg(F.when(F.col("met") == 0, F.col("gap"))).alias("gap_apart"))
+    met = here.join(there, ["date", "span", "cube"]).where((F.col("hashed_a") < F.col("hashed_b")) & together & _near(metres)).select("hashed_a", "hashed_b", "date")
+
+    # a participant's days are few, so each pair meets both participants' moods in one row
+    pairs = met.groupBy("hashed_a", "hashed_b").agg(F.collect_set("date").alias("days"))
+    moods = affect.groupBy("hashed_uid").agg(F.map_from_entries(F.collect_list(F.struct("date", "pam_score_mean"))).alias("moods"))
+    for side in "ab":
+        pairs = pairs.join(moods.select(F.col("hashed_uid").alias(f"hashed_{side}"), F.col("moods").alias(f"moods_{side}")), f"hashed_{side}", "left")
+
+    def mean_gap(wanted: Callable[[Column], Column]) -> Column:
+        dates = F.filter(F.map_keys("moods_a"), lambda d: F.map_contains_key("moods_b", d) & wanted(F.array_contains("days", d)))
+        gaps = F.transform(dates, lambda d: F.abs(F.element_at("moods_a", d) - F.element_at("moods_b", d)))
+        return F.try_divide(F.aggregate(gaps, F.lit(0.0), lambda x, y: x + y), F.size(gaps))
+
+    return pairs.select("hashed_a", "hashed_b", F.size("days").cast("long").alias("days_met"), mean_gap(lambda met: met).alias("gap_met"), mean_gap(lambda met: ~met).alias("gap_apart"))

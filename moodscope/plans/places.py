@@ -13,10 +13,15 @@ from moodscope.operators import sensing as S
 from moodscope.plans.common import resolve_salt, tables, write_output
 
 
-def daily_places(spark: SparkSession, base_dir: str, salt: str | None = None) -> DataFrame:
-    """Places visited and share of fixes at home, per participant-day."""
+def daily_places(spark: SparkSession, base_dir: str, salt: str | None = None, metres: float = 50, least: int = 10) -> DataFrame:
+    """Places visited and share of fixes at home, per participant-day.
+
+    A participant stays where ``least`` of their fixes lie within ``metres`` of one.
+    """
     t = tables(spark, base_dir)
-    return P.daily_places(write_output(spark, base_dir, "staging/daily_positions", P.daily_positions(t.gps_fixes, t.participants, resolve_salt(spark, salt))))
+    positions = write_output(spark, base_dir, "staging/daily_positions", P.daily_positions(t.gps_fixes, t.participants, resolve_salt(spark, salt)))
+    settled = write_output(spark, base_dir, "staging/settled_positions", P.settled_positions(positions, metres, least))
+    return P.daily_places(positions, settled, metres)
 
 
 def participant_contacts(spark: SparkSession, base_dir: str, salt: str | None = None, minutes: int = 30) -> DataFrame:

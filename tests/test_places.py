@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from moodscope.operators.places import daily_places, daily_positions, participant_contacts, presences
+from moodscope.operators.places import daily_places, daily_positions, participant_contacts, presences, settled_positions
 
 MIDNIGHT = 1366084800  # 2013-04-16, 00:00 in New York
 FIXES = "uid string, time long, latitude double, longitude double, accuracy double"
@@ -53,7 +53,7 @@ def test_places_match_comparing_all_fixes(spark):
     positions = daily_positions(spark.createDataFrame(rows + odd, FIXES), roster, "s")
     names = {r["h"]: r["uid"] for r in roster.selectExpr("uid", "substring(sha2(concat('s:', uid), 256), 1, 16) h").collect()}
     got = defaultdict(dict)
-    for r in daily_places(positions).collect():
+    for r in daily_places(positions, settled_positions(positions, 50, 10)).collect():
         got[names[r["hashed_uid"]]][r["date"]] = (r["n_places"], r["home_share"])
     for uid in names.values():
         assert got[uid] == by_hand([r for r in rows if r[0] == uid]), uid
