@@ -31,21 +31,25 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float) -> Column:
     return F.lit(radius_km) * 2 * F.atan2(F.sqrt(a), F.sqrt(1 - a))
 
 
+def _metres_in_space(lat: Column, lon: Column, radius_km: float) -> tuple[Column, Column, Column]:
+    radius, p, q = F.lit(radius_km * 1000), F.radians(lat), F.radians(lon)
+    return radius * F.cos(p) * F.cos(q), radius * F.cos(p) * F.sin(q), radius * F.sin(p)
+
+
+def cube_of(lat: Column, lon: Column, size_m: float, radius_km: float) -> Column:
+    """Number of the cube of space that a position lies in; cubes have the same size everywhere, unlike squares of degrees."""
+    x, y, z = (F.floor(v / size_m) for v in _metres_in_space(lat, lon, radius_km))
+    return (x * (1 << 21) + y) * (1 << 21) + z
+
+
 def cubes_near(lat: Column, lon: Column, size_m: float, reach_m: float, radius_km: float) -> Column:
-    """Cubes of space, by number, that hold some point within ``reach_m`` metres of a position; an array.
+    """Numbers of the cubes that may hold points within ``reach_m`` metres of a position; an array.
 
-    A reach of 0 gives the position's own cube.  Two positions within reach of each
-    other therefore meet in the own cube of either, so an equality join finds every
-    such pair once.  Cubes have the same size everywhere, unlike squares of degrees.
+    The own cube of any position within reach is among them, so an equality join
+    finds every such pair once.
     """
-    radius = F.lit(radius_km * 1000)
-    p, q = F.radians(lat), F.radians(lon)
     # a hair's breadth more, as the sides of cubes are rounded
-    reach = reach_m + 0.001 if reach_m else 0.0
-
-    def side(x: Column) -> Column:
-        return F.sequence(F.floor((x - reach) / size_m), F.floor((x + reach) / size_m))
-
-    wide, deep, high = side(radius * F.cos(p) * F.cos(q)), side(radius * F.cos(p) * F.sin(q)), side(radius * F.sin(p))
-    flat = F.flatten(F.transform(wide, lambda x: F.transform(deep, lambda y: x * (1 << 21) + y)))
-    return F.flatten(F.transform(flat, lambda xy: F.transform(high, lambda z: xy * (1 << 21) + z)))
+    reach = reach_m + 0.001
+    x, y, z = (F.sequence(F.floor((v - reach) / size_m), F.floor((v + reach) / size_m)) for v in _metres_in_space(lat, lon, radius_km))
+    flat = F.flatten(F.transform(x, lambda a: F.transform(y, lambda b: a * (1 << 21) + b)))
+    return F.flatten(F.transform(flat, lambda ab: F.transform(z, lambda c: ab * (1 << 21) + c)))

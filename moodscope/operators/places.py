@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodscope import config as C
-from moodscope.functions import cubes_near, haversine_km, local_hour
+from moodscope.functions import cube_of, cubes_near, haversine_km, local_hour
 from moodscope.operators.cleaning import pseudonymize, restrict_to_roster
 from moodscope.operators.sensing import counted_fixes
 
@@ -21,8 +21,9 @@ POSITION = ["latitude", "longitude"]
 
 
 def _cubes(size_m: float, reach_m: float = 0.0) -> Column:
-    near = cubes_near(F.col("latitude"), F.col("longitude"), size_m, reach_m, C.EARTH_RADIUS_KM)
-    return F.explode(near) if reach_m else F.get(near, F.lit(0))
+    """The cube of a position, or a row for each cube within reach."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    return F.explode(cubes_near(lat, lon, size_m, reach_m, C.EARTH_RADIUS_KM)) if reach_m else cube_of(lat, lon, size_m, C.EARTH_RADIUS_KM)
 
 
 def _near(metres: float) -> Column:
