@@ -2,10 +2,14 @@
 
 Phones round positions to a few metres, so fixes are first counted by position;
 only positions are compared, and only with those in the same stretch of space.
+Tables of positions take little room when written but much in memory, and more with
+a row for each stretch in reach, so their joins ask for a merge: left to the size
+of the files, Spark would send whole tables through the driver to every executor.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import pandas as pd
@@ -19,6 +23,10 @@ from moodscope.operators.sensing import counted_fixes
 
 POSITION = ["latitude", "longitude"]
 
+#: Sides of the cubes that positions meet in, as a multiple of the reach.  Smaller ones
+#: mean many more rows for each position, larger ones more positions to compare.
+CUBE_REACHES = 4
+
 
 def _cubes(size_m: float, reach_m: float = 0.0) -> Column:
     """The cube of a position, or a row for each cube within reach."""
@@ -28,7 +36,10 @@ def _cubes(size_m: float, reach_m: float = 0.0) -> Column:
 
 def _near(metres: float) -> Column:
     """Whether a pair's positions, the second as lat2 and lon2, lie within so many metres."""
-    return haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat2"), F.col("lon2"), C.EARTH_RADIUS_KM) * 1000 <= metres
+    # most pairs of a cube already lie too far apart from north to south, which is quick to tell
+    degrees = math.degrees(metres / 1000 / C.EARTH_RADIUS_KM) + 1e-9
+    apart = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat2"), F.col("lon2"), C.EARTH_RADIUS_KM) * 1000
+    return (F.abs(F.col("latitude") - F.col("lat2")) <= degrees) & (apart <= metres)
 
 
 def daily_positions(gps: DataFrame, roster: DataFrame, salt: str, start=C.STUDY_START, end=C.STUDY_END, tz: str = C.STUDY_TZ, night_until: int = 6) -> DataFrame:
@@ -48,9 +59,9 @@ def settled_positions(positions: DataFrame, metres: float, least: int) -> DataFr
     own = ["hashed_uid", *POSITION]
     each = positions.groupBy(*own).agg(F.sum("n").alias("n")).withColumn("cell", _cubes(metres / 1.74))
     each = each.withColumn("n_cell", F.sum("n").over(Window.partitionBy("hashed_uid", "cell")))
-    sparse = each.where(F.col("n_cell") < least).withColumn("cube", _cubes(2 * metres))
-    around = each.select("hashed_uid", F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"), F.col("n").alias("n2"), _cubes(2 * metres, metres).alias("cube"))
-    busy = sparse.join(around, ["hashed_uid", "cube"]).where(_near(metres)).groupBy(*own, "cell").agg(F.sum("n2").alias("n")).where(F.col("n") >= least)
+    sparse = each.where(F.col("n_cell") < least).withColumn("cube", _cubes(CUBE_REACHES * metres))
+    around = each.select("hashed_uid", F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"), F.col("n").alias("n2"), _cubes(CUBE_REACHES * metres, metres).alias("cube"))
+    busy = sparse.join(around.hint("merge"), ["hashed_uid", "cube"]).where(_near(metres)).groupBy(*own, "cell").agg(F.sum("n2").alias("n")).where(F.col("n") >= least)
     return each.where(F.col("n_cell") >= least).select(*own, "cell").unionByName(busy.select(*own, "cell"))
 
 
@@ -75,10 +86,10 @@ def stay_places(settled: DataFrame, metres: float) -> DataFrame:
     What a task gets of a participant is cubes where they settled and links between
     these, which grow with the ground they cover, not with their fixes.
     """
-    here = settled.withColumn("cube", _cubes(2 * metres))
-    there = settled.select("hashed_uid", F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"), F.col("cell").alias("cell2"), _cubes(2 * metres, metres).alias("cube"))
+    here = settled.withColumn("cube", _cubes(CUBE_REACHES * metres))
+    there = settled.select("hashed_uid", F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2"), F.col("cell").alias("cell2"), _cubes(CUBE_REACHES * metres, metres).alias("cube"))
     # each cube is also linked with itself, so that lone ones are places too
-    links = here.join(there, ["hashed_uid", "cube"]).where((F.col("cell") >= F.col("cell2")) & _near(metres)).select("hashed_uid", "cell", "cell2").distinct()
+    links = here.join(there.hint("merge"), ["hashed_uid", "cube"]).where((F.col("cell") >= F.col("cell2")) & _near(metres)).select("hashed_uid", "cell", "cell2").distinct()
     return links.groupBy("hashed_uid").applyInPandas(_joined_cells, "hashed_uid string, cell long, place long")
 
 
@@ -90,8 +101,8 @@ def daily_places(positions: DataFrame, settled: DataFrame, metres: float = 50) -
     night, then at any hour, then the one settled first; without any place the share is
     null.
     """
-    placed = settled.join(stay_places(settled, metres), ["hashed_uid", "cell"]).drop("cell")
-    days = positions.join(placed, ["hashed_uid", *POSITION], "left")
+    placed = settled.join(stay_places(settled, metres).hint("merge"), ["hashed_uid", "cell"]).drop("cell")
+    days = positions.join(placed.hint("merge"), ["hashed_uid", *POSITION], "left")
     places = days.where("place is not null").groupBy("hashed_uid", "place").agg(F.sum("n_night").alias("night"), F.sum("n").alias("all"), F.min("first").alias("first"))
     homes = places.groupBy("hashed_uid").agg(F.max_by("place", F.struct("night", "all", -F.col("first"), -F.col("place"))).alias("home"))
     at_home = F.sum(F.when(F.col("place") == F.col("home"), F.col("n")).otherwise(0))
@@ -122,7 +133,7 @@ def participant_contacts(seen: DataFrame, affect: DataFrame, metres: float = 100
         F.col("longitude").alias("lon2"), F.col("first").alias("first2"), F.col("last").alias("last2")
     ).select("*", F.explode(cubes_near(F.col("lat2"), F.col("lon2"), 2 * metres, metres, C.EARTH_RADIUS_KM)).alias("cube"))
     together = (F.col("first") - F.col("last2") <= seconds) & (F.col("first2") - F.col("last") <= seconds)
-    met = here.join(there, ["date", "span", "cube"]).where((F.col("hashed_a") < F.col("hashed_b")) & together & _near(metres)).select("hashed_a", "hashed_b", "date")
+    met = here.join(there.hint("merge"), ["date", "span", "cube"]).where((F.col("hashed_a") < F.col("hashed_b")) & together & _near(metres)).select("hashed_a", "hashed_b", "date")
 
     # a participant's days are few, so each pair meets both participants' moods in one row
     pairs = met.groupBy("hashed_a", "hashed_b").agg(F.collect_set("date").alias("days"))

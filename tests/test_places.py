@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from moodscope.operators.places import daily_places, daily_positions, participant_contacts, presences, settled_positions
+from moodscope.operators.places import daily_places, daily_positions, participant_contacts, presences, settled_positions, stay_places
 
 MIDNIGHT = 1366084800  # 2013-04-16, 00:00 in New York
 FIXES = "uid string, time long, latitude double, longitude double, accuracy double"
@@ -84,3 +84,16 @@ def test_contacts_match_comparing_all_fixes(spark):
     got = {(r["hashed_a"], r["hashed_b"]): tuple(r)[2:] for r in participant_contacts(seen, affect).collect()}
     assert len(want) > 3 and got == want
     assert participant_contacts(seen.limit(0), affect).count() == 0
+
+
+def test_positions_are_not_sent_whole_to_every_task(spark, scratch, capsys):
+    rows = walks(3, 2, 60, 0.0012)
+    roster = spark.createDataFrame([("u0",), ("u1",)], "uid string")
+    fixes = spark.createDataFrame(rows, FIXES)
+    for name, df in (("positions", daily_positions(fixes, roster, "s")), ("seen", presences(fixes, roster, "s", 1800))):
+        df.write.parquet(f"{scratch}/{name}")
+    settled_positions(spark.read.parquet(f"{scratch}/positions"), 50, 10).write.parquet(f"{scratch}/settled")
+    settled_positions(spark.read.parquet(f"{scratch}/positions"), 50, 10).explain()
+    stay_places(spark.read.parquet(f"{scratch}/settled"), 50).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
