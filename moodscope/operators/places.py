@@ -26,6 +26,8 @@ POSITION = ["latitude", "longitude"]
 #: Sides of the cubes that positions meet in, as a multiple of the reach.  Smaller ones
 #: mean many more rows for each position, larger ones more positions to compare.
 CUBE_REACHES = 4
+#: Spans of time taken together when participants meet, for the same reason.
+SPANS = 4
 
 
 def _cubes(size_m: float, reach_m: float = 0.0) -> Column:
@@ -121,19 +123,25 @@ def presences(gps: DataFrame, roster: DataFrame, salt: str, seconds: int, start=
     return pseudonymize(restrict_to_roster(seen, roster), salt)
 
 
+def _whom_to_meet(seen: DataFrame, metres: float) -> DataFrame:
+    """The second side of a meeting: presences with a row for each cube and group of spans in reach."""
+    spans = F.sequence(F.floor((F.col("span") - 1) / SPANS), F.floor((F.col("span") + 1) / SPANS))
+    each = seen.select(
+        F.col("hashed_uid").alias("hashed_b"), "date", F.explode(spans).alias("spans"), F.col("latitude").alias("lat2"),
+        F.col("longitude").alias("lon2"), F.col("first").alias("first2"), F.col("last").alias("last2"))
+    return each.select("*", F.explode(cubes_near(F.col("lat2"), F.col("lon2"), CUBE_REACHES * metres, metres, C.EARTH_RADIUS_KM)).alias("cube"))
+
+
 def participant_contacts(seen: DataFrame, affect: DataFrame, metres: float = 100, seconds: int = 1800) -> DataFrame:
     """Per pair that meets: days met, and how far apart their affect is on those days and on others.
 
-    seen comes from presences with the same seconds.  Positions meet by day, span and
-    stretch of space; adaptive execution splits a crowded one over several tasks.
+    seen comes from presences with the same seconds.  Positions meet by day, a few
+    spans and stretch of space; adaptive execution splits a crowded one over several tasks.
     """
-    here = seen.withColumn("cube", _cubes(2 * metres)).withColumnRenamed("hashed_uid", "hashed_a")
-    there = seen.select(
-        F.col("hashed_uid").alias("hashed_b"), "date", F.explode(F.sequence(F.col("span") - 1, F.col("span") + 1)).alias("span"), F.col("latitude").alias("lat2"),
-        F.col("longitude").alias("lon2"), F.col("first").alias("first2"), F.col("last").alias("last2")
-    ).select("*", F.explode(cubes_near(F.col("lat2"), F.col("lon2"), 2 * metres, metres, C.EARTH_RADIUS_KM)).alias("cube"))
+    here = seen.select(F.col("hashed_uid").alias("hashed_a"), "date", F.floor(F.col("span") / SPANS).alias("spans"), *POSITION, "first", "last", _cubes(CUBE_REACHES * metres).alias("cube"))
+    there = _whom_to_meet(seen, metres)
     together = (F.col("first") - F.col("last2") <= seconds) & (F.col("first2") - F.col("last") <= seconds)
-    met = here.join(there.hint("merge"), ["date", "span", "cube"]).where((F.col("hashed_a") < F.col("hashed_b")) & together & _near(metres)).select("hashed_a", "hashed_b", "date")
+    met = here.join(there.hint("merge"), ["date", "spans", "cube"]).where((F.col("hashed_a") < F.col("hashed_b")) & together & _near(metres)).select("hashed_a", "hashed_b", "date")
 
     # a participant's days are few, so each pair meets both participants' moods in one row
     pairs = met.groupBy("hashed_a", "hashed_b").agg(F.collect_set("date").alias("days"))

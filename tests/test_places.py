@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from moodscope.operators.places import daily_places, daily_positions, participant_contacts, presences, settled_positions, stay_places
+from moodscope.operators.places import _whom_to_meet, daily_places, daily_positions, participant_contacts, presences, settled_positions, stay_places
 
 MIDNIGHT = 1366084800  # 2013-04-16, 00:00 in New York
 FIXES = "uid string, time long, latitude double, longitude double, accuracy double"
@@ -97,3 +97,9 @@ def test_positions_are_not_sent_whole_to_every_task(spark, scratch, capsys):
     stay_places(spark.read.parquet(f"{scratch}/settled"), 50).explain()
     plans = capsys.readouterr().out
     assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
+
+
+def test_a_presence_becomes_few_rows_before_it_meets_others(spark):
+    roster = spark.createDataFrame([(f"u{i}",) for i in range(6)], "uid string")
+    seen = presences(spark.createDataFrame(walks(4, 6, 200, 0.05), FIXES), roster, "s", 1800)
+    assert _whom_to_meet(seen, 100).count() < 7 * seen.count()
