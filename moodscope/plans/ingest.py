@@ -13,9 +13,10 @@ from moodscope.sources.store import write_tables
 def ingest_phone_files(spark: SparkSession, files: DataFrame, participants: DataFrame, study_dir: str) -> None:
     """Write a study folder, one table per file kind and the roster, from files (path, content).
 
-    Every file is read once; a rerun overwrites the folder's tables.
+    Every file is read once; a rerun overwrites the folder's tables.  Records are written
+    as they come: a folder for each kind would make every task sort all of its records.
     """
-    records = write_output(spark, study_dir, "phone_records", phone_records(files), partition_by="kind")
+    records = write_output(spark, study_dir, "phone_records", phone_records(files))
     found = study_tables(records) | {"participants": participants}
     write_tables({name: (df, f"{study_dir}/{name}.parquet") for name, df in found.items()})
 

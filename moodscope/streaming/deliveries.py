@@ -77,7 +77,7 @@ def merge_delivery(spark: SparkSession, folder: str, raw: Tables, files: DataFra
     if version in merged or not named["n"]:
         return current
     store = f"{folder}/records"
-    phone_records(phone).write.mode("overwrite").partitionBy("kind").parquet(f"{store}/{version}")
+    phone_records(phone).write.mode("overwrite").parquet(f"{store}/{version}")
 
     def delivered(versions: list[str]) -> DataFrame:
         parts = [spark.read.schema("uid string, fields array<string>, kind string").parquet(f"{store}/{v}") for v in versions]

@@ -5,7 +5,7 @@ import os
 
 import pandas as pd
 
-from moodscope.plans.ingest import study_from_raw_files
+from moodscope.plans.ingest import ingest_phone_files, study_from_raw_files
 from moodscope.sources.phone import phone_records, read_phone_folder, study_tables
 
 NOON = 1366041600 + 3600  # 2013-04-15, 13:00 in New York
@@ -38,3 +38,14 @@ def test_folder_of_phone_files(spark, scratch):
     pd.DataFrame({"start": [1], "end": [2]}).to_csv(f"{scratch}/a/b/dark_u9.csv", index=False)
     found = study_tables(phone_records(read_phone_folder(spark, scratch)))
     assert [tuple(r) for r in found["interval_logs"].collect()] == [("u9", "dark", "1", "2")]
+
+
+def test_records_are_written_without_sorting(spark, scratch, monkeypatch):
+    files = spark.createDataFrame([("dark_u1.csv", bytearray(b"start,end\n1,2\n")), ("activity_u1.csv", bytearray(b"time,what\n1,0\n"))], "path string, content binary")
+    monkeypatch.setattr("moodscope.plans.ingest.write_tables", lambda jobs: found.update(jobs))
+    found = {}
+    ingest_phone_files(spark, files, spark.createDataFrame([("u1",)], "uid string"), scratch)
+    records = found["interval_logs"][0].inputFiles()
+    # a folder for each kind would need each task's records sorted by it
+    assert records and not any("kind=" in f for f in records)
+    assert [tuple(r) for r in found["interval_logs"][0].collect()] == [("u1", "dark", "1", "2")]
