@@ -10,10 +10,11 @@ from __future__ import annotations
 import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +29,14 @@ UNIT = 1_000_000_000
 TOP_TERMS = 50
 #: Counts held by a task before its stripes are sent on, and bytes of a text split at a time.
 HELD_COUNTS, SPLIT_BYTES = 1 << 20, 1 << 20
+#: Stripes sent on at a time.
+SENT_STRIPES = 1 << 15
 #: Sources compared with all others of their language at a time, and terms taken together.
 SOURCE_BLOCK, TERM_BLOCK = 256, 64
 
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 STRIPE = "lang string, term binary, documents long, sources array<string>, counts array<long>"
+STRIPE_COLUMNS = ["lang", "term", "documents", "sources", "counts"]
 
 
 def _terms(text: bytes) -> Iterator[list[bytes]]:
@@ -45,39 +49,47 @@ def _terms(text: bytes) -> Iterator[list[bytes]]:
         at = end
 
 
-def _folded() -> object:
-    def run(rows: Iterator[tuple]) -> Iterable[tuple]:
-        documents: dict[str, Counter[bytes]] = defaultdict(Counter)
-        counts: dict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
-
-        def stripes():
-            by_lang = defaultdict(list)
-            for (lang, source), found in counts.items():
-                by_lang[lang].append((source, found))
-            for lang, groups in by_lang.items():
-                # the empty term stands for the sources themselves, which may have no term at all
-                yield lang, b"", 0, [source for source, _ in groups], [0] * len(groups)
-                holders, held = defaultdict(list), defaultdict(list)
-                for source, found in groups:
-                    for term, n in found.items():
-                        holders[term].append(source)
-                        held[term].append(n)
-                for term, sources in holders.items():
-                    yield lang, term, documents[lang][term], sources, held[term]
-            documents.clear()
-            counts.clear()
-
-        for read, (lang, source, text) in enumerate(rows):
-            group, seen = counts[lang, source], set()
-            for words in _terms(text):
-                group.update(words)
-                seen.update(words)
-            documents[lang].update(seen)
-            if read % 64 == 63 and sum(map(len, counts.values())) > HELD_COUNTS:
+def _stripes(lang: str, documents: Counter[bytes], groups: dict[str, Counter[bytes]]) -> pa.RecordBatch:
+    """Stripes of one language, made column by column, as most terms are rare and give a stripe in every task."""
+    # terms are numbered in the order of documents, which has them all; the empty one stands
+    # for the sources themselves, which may have no term at all
+    found = [pa.array([b"", *documents], pa.binary()), *(pa.array([b"", *counts], pa.binary()) for counts in groups.values())]
+    numbers = pa.concat_arrays(found).dictionary_encode().indices.to_numpy()[len(found[0]) :]
+    order = np.argsort(numbers, kind="stable")
+    ends = np.cumsum(np.bincount(numbers, minlength=len(found[0])))
+    sources = np.repeat(np.arange(len(groups), dtype=np.int32), [len(counts) + 1 for counts in groups.values()])
+    counts = np.fromiter(chain.from_iterable(chain((0,), counts.values()) for counts in groups.values()), np.int64, len(numbers))
+    starts = pa.array(np.concatenate([[0], ends]).astype(np.int32))
+    columns = [
+        pa.repeat(pa.scalar(lang, pa.string()), len(found[0])), found[0], np.fromiter(chain((0,), documents.values()), np.int64, len(found[0])),
+        pa.ListArray.from_arrays(starts, pa.array(list(groups), pa.string()).take(pa.array(sources[order]))), pa.ListArray.from_arrays(starts, pa.array(counts[order])),
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=STRIPE_COLUMNS)
+
+
+def _folded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stripes from documents (lang, source, text)."""
+    documents: dict[str, Counter[bytes]] = defaultdict(Counter)
+    counts: dict[str, dict[str, Counter[bytes]]] = defaultdict(lambda: defaultdict(Counter))
+
+    def stripes() -> Iterator[pa.RecordBatch]:
+        for lang, groups in counts.items():
+            made = _stripes(lang, documents[lang], groups)
+            yield from (made.slice(at, SENT_STRIPES) for at in range(0, made.num_rows, SENT_STRIPES))
+        documents.clear()
+        counts.clear()
+
+    for batch in batches:
+        for at in range(0, batch.num_rows, 64):
+            for lang, source, text in zip(*(c.to_pylist() for c in batch.slice(at, 64).columns), strict=True):
+                group, seen = counts[lang][source], set()
+                for words in _terms(text):
+                    group.update(words)
+                    seen.update(words)
+                documents[lang].update(seen)
+            if sum(len(found) for groups in counts.values() for found in groups.values()) > HELD_COUNTS:
                 yield from stripes()
-        yield from stripes()
-
-    return run
+    yield from stripes()
 
 
 def _merged() -> object:
@@ -152,7 +164,7 @@ def source_divergence(docs: DataFrame, text_col: str = "text", lang_col: str = "
     """
     text = F.coalesce(docs[text_col].cast("binary"), F.lit(b""))
     rows = docs.select(*[F.coalesce(docs[c].cast("string"), F.lit("")).alias(n) for c, n in ((lang_col, "lang"), (source_col, "source"))], text.alias("text"))
-    stripes = map_rows(rows, STRIPE, _folded)
+    stripes = rows.mapInArrow(_folded, STRIPE)
     # most terms are rare and go before they reach Python
     documents = F.sum("documents").over(Window.partitionBy("lang", "term"))
     by_key = stripes.repartition("lang", "term").withColumn("held", documents).where((F.col("held") >= least) | (F.octet_length("term") == 0)).drop("held")
